@@ -59,6 +59,15 @@ def is_truthy(value: Column) -> Column:
     )
 
 
+_FALSY_JSON = ["null", '""', "false", "[]", "{}"]
+_ZERO_NUMBER = r"^-?0+(\.0*)?([eE][+-]?[0-9]+)?$"
+
+
+def is_truthy_json(value: Column, as_json: Column) -> Column:
+    """Truthiness from a VARIANT and its JSON text (one serialization per value)."""
+    return value.isNotNull() & ~as_json.isin(*_FALSY_JSON) & ~as_json.rlike(_ZERO_NUMBER)
+
+
 def first_truthy(event: Column, keys: list[str], last_as_fallback: bool) -> Column:
     """The first of ``keys`` whose value is truthy, as a VARIANT.
 

@@ -346,3 +346,102 @@ def sample_events_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sample_events_by_type(_sources(spark, source_dir).report_events())
 
 
+
+
+# ---------------------------------------------------------------- maintained tables
+
+
+def _store(s: Sources, name: str):
+    from docpulse.plans.daily_load import open_store
+    from docpulse.session import new_work_dir
+
+    return open_store(s.spark, new_work_dir(s.spark, name), s.bronze, s.checkpoint)
+
+
+def daily_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first scheduled load: the rows it adds to the raw table (tables written per stage)."""
+    from docpulse.plans.daily_load import daily_load
+    from docpulse.plans.loading import RAW_COLUMNS
+
+    s = _sources(spark, source_dir)
+    store = _store(s, "daily-load")
+    result = daily_load(store, s.files, s.schedule.first_cutoff)
+    return store.read_batches("raw_events", [result.batch]).select(*RAW_COLUMNS)
+
+
+def ingest_all_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every scheduled load in order, each writing all tables; the final raw table."""
+    from docpulse.plans.daily_load import run_schedule
+    from docpulse.plans.loading import RAW_COLUMNS
+
+    s = _sources(spark, source_dir)
+    store = _store(s, "all-runs")
+    run_schedule(store, s.files, s.schedule)
+    return store.table("raw_events").select(*RAW_COLUMNS)
+
+
+def staged_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every scheduled load as three separately run stages; the final events table.
+
+    Each run's transform stage is run twice to show that a stage can be
+    repeated on its own without changing the result.
+    """
+    from docpulse.plans import daily_load as dl
+
+    s = _sources(spark, source_dir)
+    store = _store(s, "staged")
+    for i, cut in enumerate(s.schedule.cutoffs(), start=1):
+        paths = dl.raw_load(store, s.files, cut, i)
+        dl.transform(store, i)
+        dl.transform(store, i)
+        dl.record(store, paths, cut, i)
+    return store.table("events").select(*tables.EVENTS_COLUMNS)
+
+
+class StopAfterWrite(RuntimeError):
+    """Raised to stop a load right after a given table write."""
+
+
+def restart_after_failure(spark: SparkSession, source_dir: str, fail_run: int | None = None,
+                          fail_after: str = "documents") -> DataFrame:
+    """Every scheduled load, where one run stops after a table write and is then
+    performed again; the final raw table equals an uninterrupted catch-up."""
+    from docpulse.plans.daily_load import daily_load
+    from docpulse.plans.loading import RAW_COLUMNS
+
+    s = _sources(spark, source_dir)
+    store = _store(s, "restart")
+    target = fail_run or (s.schedule.runs + 1) // 2
+
+    def stop(table: str) -> None:
+        if table == fail_after:
+            raise StopAfterWrite(table)
+
+    for i, cut in enumerate(s.schedule.cutoffs(), start=1):
+        if i == target:
+            try:
+                daily_load(store, s.files, cut, on_write=stop)
+            except StopAfterWrite:
+                pass
+            if store.last_committed() >= i:
+                continue
+        daily_load(store, s.files, cut)
+    return store.table("raw_events").select(*RAW_COLUMNS)
+
+
+def replay_same_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After all loads, one more run whose checkpoint is lost; no table changes."""
+    from datetime import timedelta
+
+    from docpulse.plans.daily_load import daily_load, run_schedule
+
+    s = _sources(spark, source_dir)
+    store = _store(s, "replay")
+    run_schedule(store, s.files, s.schedule)
+    names = ["raw_events", "users", "documents", "events"]
+    before = {n: store.table(n).count() for n in names}
+    replay_cut = s.schedule.last_cutoff + timedelta(days=1)
+    daily_load(store, s.files, replay_cut, recorded=s.checkpoint.select("file_path"))
+    after = {n: store.table(n).count() for n in names}
+    rows = [(n, before[n], after[n]) for n in names]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")

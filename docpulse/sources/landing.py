@@ -62,31 +62,34 @@ def parse_payloads(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Parse each text as one JSON value and classify it.
 
     Adds ``status`` ('ok', 'empty', 'invalid_json', 'not_object'), ``value``
-    (the parsed VARIANT when usable) and ``events`` (the number of event
-    objects it holds).
+    (the parsed VARIANT when usable, else null), ``is_array`` and ``events`` (the number
+    of event objects it holds).  A text that parsed as one value is an object
+    or an array exactly when it starts with '{' or '[', which avoids walking
+    the whole value to learn its type.
     """
     prepare(texts.sparkSession)
-    stripped = strip_space(F.col(text_col))
-    parsed = texts.withColumn("_stripped", stripped).withColumn("_value", parse_single_json(F.col("_stripped")))
-    kind = F.schema_of_variant(F.col("_value"))
-    elements = F.try_variant_get(F.col("_value"), "$", "array<variant>")
+    stripped = texts.withColumn("_stripped", strip_space(F.col(text_col)))
+    parsed = stripped.withColumn("_value", parse_single_json(F.col("_stripped"))).withColumn(
+        "_first", F.substring(F.col("_stripped"), 1, 1))
     status = (
         F.when(F.col("_stripped") == "", F.lit(STATUS_EMPTY))
         .when(F.col("_value").isNull(), F.lit(STATUS_INVALID))
-        .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(STATUS_OK))
+        .when(F.col("_first").isin("{", "["), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_NOT_OBJECT))
     )
+    usable = parsed.select(
+        *[c for c in texts.columns],
+        status.alias("status"),
+        F.when(F.col("_first").isin("{", "["), F.col("_value")).alias("value"),
+        (F.col("_first") == "[").alias("is_array"),
+    )
+    elements = F.try_variant_get(F.col("value"), "$", "array<variant>")
     events = (
-        F.when(status != STATUS_OK, F.lit(0))
-        .when(kind.startswith("OBJECT"), F.lit(1))
+        F.when(F.col("value").isNull(), F.lit(0))
+        .when(~F.col("is_array"), F.lit(1))
         .otherwise(F.size(F.filter(elements, lambda e: is_object(e))))
     ).cast("bigint")
-    return (
-        parsed.withColumn("status", status)
-        .withColumn("value", F.when(status == STATUS_OK, F.col("_value")))
-        .withColumn("events", events)
-        .drop("_stripped", "_value")
-    )
+    return usable.withColumn("events", events)
 
 
 def classify_event_files(files: DataFrame) -> DataFrame:
@@ -101,12 +104,13 @@ def explode_events(parsed: DataFrame, keep: list[str]) -> DataFrame:
     element, at its 0-based index (other elements are skipped but keep their
     place).  ``keep`` columns are carried along; the event is ``event``.
     """
-    as_array = F.when(
-        F.schema_of_variant(F.col("value")).startswith("OBJECT"), F.array(F.col("value"))
-    ).otherwise(F.try_variant_get(F.col("value"), "$", "array<variant>"))
+    as_array = (
+        F.when(F.col("value").isNull(), F.lit(None))
+        .when(F.col("is_array"), F.try_variant_get(F.col("value"), "$", "array<variant>"))
+        .otherwise(F.array(F.col("value")))
+    )
     return (
-        parsed.where(F.col("status") == STATUS_OK)
-        .select(*keep, F.posexplode(as_array).alias("position", "event"))
+        parsed.select(*keep, F.posexplode(as_array).alias("position", "event"))
         .where(is_object(F.col("event")))
         .withColumn("position", F.col("position").cast("bigint"))
     )
