@@ -445,3 +445,114 @@ def replay_same_files(spark: SparkSession, source_dir: str) -> DataFrame:
     after = {n: store.table(n).count() for n in names}
     rows = [(n, before[n], after[n]) for n in names]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+# ---------------------------------------------------------------- topic
+
+
+def _run_topic(spark: SparkSession, source_dir: str, reports_=None):
+    """Stream the archived topic table (its Parquet file in the source folder) to the end."""
+    from docpulse.session import new_work_dir
+    from docpulse.streaming.topic_stream import run_topic_stream
+
+    prepare(spark)
+    return run_topic_stream(spark, source_dir.rstrip("/"), new_work_dir(spark, "topic"), reports_,
+                            name_glob="event_stream.parquet")
+
+
+def topic_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The topic read as a stream into the raw topic table: one row per event id."""
+    return _run_topic(spark, source_dir).raw()
+
+
+def quarantine_bad_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct topic messages that yield no usable event, with the reason."""
+    from docpulse.plans.topic_tables import quarantine
+
+    prepare(spark)
+    return quarantine(read_table(spark, source_dir, "event_stream"))
+
+
+def topic_events_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The topic's flattened fact table, built from the streamed raw topic table."""
+    from docpulse.plans.topic_tables import topic_fact
+
+    return topic_fact(_run_topic(spark, source_dir).raw())
+
+
+def _stream_report(spark: SparkSession, source_dir: str, report) -> DataFrame:
+    return _run_topic(spark, source_dir, [report]).report(report.name)
+
+
+def stream_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct active users per day, maintained from the topic stream."""
+    from docpulse.streaming import topic_reports
+
+    return _stream_report(spark, source_dir, topic_reports.daily_active_users()).orderBy("event_date")
+
+
+def stream_dau_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spike days over the trailing 30 days of the topic-maintained daily active users."""
+    from docpulse.streaming import topic_reports
+
+    as_of = _sources(spark, source_dir).as_of
+    dau = _stream_report(spark, source_dir, topic_reports.daily_active_users())
+    return reports.spikes_of(dau.where(F.col("event_date") >= F.date_sub(F.lit(as_of).cast("date"), 29)))
+
+
+def stream_user_first_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users with first and last seen times, maintained from the topic stream."""
+    from docpulse.streaming import topic_reports
+
+    return _stream_report(spark, source_dir, topic_reports.user_first_last_seen())
+
+
+def stream_session_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """App sessions maintained from the topic stream."""
+    from docpulse.streaming import topic_reports
+
+    return _stream_report(spark, source_dir, topic_reports.session_durations())
+
+
+def stream_hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and users per hour of event time and event type, from the topic stream."""
+    from docpulse.streaming import topic_reports
+
+    return _stream_report(spark, source_dir, topic_reports.hourly_event_counts()).orderBy(
+        "window_start", "event_type")
+
+
+def stream_top_edited_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most edited documents, from topic-maintained edit counts."""
+    from docpulse.streaming import topic_reports
+
+    counts = _stream_report(spark, source_dir, topic_reports.document_edit_counts())
+    return counts.orderBy(F.desc("edit_events"), "document_id").limit(10)
+
+
+def stream_heavy_sharers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users with at least five shares and no edits, from topic-maintained counts."""
+    from docpulse.streaming import topic_reports
+
+    counts = _stream_report(spark, source_dir, topic_reports.user_share_edit_counts())
+    return counts.where((F.col("share_events") >= 5) & (F.col("edit_events") == 0)).orderBy(
+        F.desc("share_events"), "user_id")
+
+
+def stream_document_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents dimension maintained from the topic, metadata frozen at first sight."""
+    from docpulse.streaming import topic_reports
+
+    return _stream_report(spark, source_dir, topic_reports.documents())
+
+
+def combined_sources_dau(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily active users over landed files and the topic, each event id counted once (files win)."""
+    from docpulse.plans.topic_tables import raw_topic, topic_fact
+
+    s = _sources(spark, source_dir)
+    files_side = s.report_events().select("event_id", "user_id", "event_ts")
+    topic_side = topic_fact(raw_topic(read_table(spark, source_dir, "event_stream"))).select(
+        "event_id", "user_id", "event_ts")
+    both = files_side.unionByName(topic_side.join(files_side.select("event_id"), "event_id", "left_anti"))
+    return reports.daily_active_users(both, s.as_of)
