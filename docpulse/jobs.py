@@ -556,3 +556,34 @@ def combined_sources_dau(spark: SparkSession, source_dir: str) -> DataFrame:
         "event_id", "user_id", "event_ts")
     both = files_side.unionByName(topic_side.join(files_side.select("event_id"), "event_id", "left_anti"))
     return reports.daily_active_users(both, s.as_of)
+
+
+# ---------------------------------------------------------------- graphs
+
+
+def share_graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of ids connected by shares in either direction."""
+    from docpulse.plans import graphs
+
+    return graphs.share_graph_components(_sources(spark, source_dir).report_events())
+
+
+def coedit_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of users linked by editing the same documents."""
+    from docpulse.plans import graphs
+
+    return graphs.coedit_components(_sources(spark, source_dir).report_events())
+
+
+def share_reach_from_user(spark: SparkSession, source_dir: str, source_user: str = "u_sys_importer") -> DataFrame:
+    """Ids reachable from a user along share edges, with hop distances (default: the import account)."""
+    from docpulse.plans import graphs
+
+    return graphs.share_reach_from_user(_sources(spark, source_dir).report_events(), source_user)
+
+
+def share_influence_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of users and recipients in the share graph."""
+    from docpulse.plans import graphs
+
+    return graphs.share_influence_rank(_sources(spark, source_dir).report_events())
