@@ -56,15 +56,19 @@ def seed(store: TableStore, bronze: DataFrame, checkpoint: DataFrame) -> None:
 
 
 def raw_load(store: TableStore, files: DataFrame, run_ts: datetime, batch: int,
-             on_write: OnWrite | None = None, recorded: DataFrame | None = None) -> DataFrame:
+             on_write: OnWrite | None = None, recorded: DataFrame | None = None,
+             only_landed_before_cutoff: bool = True) -> DataFrame:
     """Stage 1: write the run's new raw rows; returns the paths it read.
 
     ``recorded`` replaces the stored checkpoint (for a replay after a lost one).
+    A file stream hands over exactly the files available at the trigger, so
+    it turns off ``only_landed_before_cutoff``.
     """
     earlier = batch - 1
     if recorded is None:
         recorded = store.read_upto("ingested_files", earlier)
-    offered = new_files(files, recorded, before=run_ts).withColumn("run_index", F.lit(batch))
+    before = run_ts if only_landed_before_cutoff else None
+    offered = new_files(files, recorded, before=before).withColumn("run_index", F.lit(batch))
     parsed = parse_files(offered, ["run_index"])
     events = file_events(parsed, ["run_index"])
     accepted = events.where(F.col("reject_reason").isNull()).drop("reject_reason")
@@ -123,14 +127,16 @@ def record(store: TableStore, paths: DataFrame, run_ts: datetime, batch: int,
 
 
 def daily_load(store: TableStore, files: DataFrame, run_ts: datetime, on_write: OnWrite | None = None,
-               batch: int | None = None, recorded: DataFrame | None = None) -> RunResult:
+               batch: int | None = None, recorded: DataFrame | None = None,
+               only_landed_before_cutoff: bool = True) -> RunResult:
     """One complete run: raw load, transform, checkpoint.
 
     The batch id is the next after the last committed run, so a run that
     stopped before committing is simply performed again.
     """
     b = store.last_committed() + 1 if batch is None else batch
-    paths = raw_load(store, files, run_ts, b, on_write, recorded=recorded)
+    paths = raw_load(store, files, run_ts, b, on_write, recorded=recorded,
+                     only_landed_before_cutoff=only_landed_before_cutoff)
     transform(store, b, on_write)
     record(store, paths, run_ts, b, on_write)
     return RunResult(b, run_ts)
