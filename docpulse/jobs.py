@@ -587,3 +587,20 @@ def share_influence_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     from docpulse.plans import graphs
 
     return graphs.share_influence_rank(_sources(spark, source_dir).report_events())
+
+
+# ---------------------------------------------------------------- behaviour
+
+
+def user_activity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users grouped into behaviour clusters by their activity mix."""
+    from docpulse.plans import behaviour
+
+    return behaviour.user_activity_clusters(_sources(spark, source_dir).report_events())
+
+
+def dau_forecast_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose active users depart from a weekly-seasonal forecast."""
+    from docpulse.plans import behaviour
+
+    return behaviour.dau_forecast_anomalies(_sources(spark, source_dir).report_events())
