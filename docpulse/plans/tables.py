@@ -7,12 +7,12 @@ optionally with ``run_index`` (0 for rows stored before the first run) and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docpulse.functions.payload import payload_fields
 from docpulse.functions.times import parse_event_ts, weekday_name
-from docpulse.operators.numbering import number_rows
+from docpulse.operators.numbering import prefix_sums
 from docpulse.sources.landing import path_components
 
 EVENTS_COLUMNS = ["event_pk", "event_id", "event_type", "event_ts", "event_ts_raw", "user_id", "document_id",
@@ -94,18 +94,26 @@ def build_documents(raw: DataFrame) -> DataFrame:
     return docs.select("document_id", "f.title", "f.owner_user_id", "f.created_ts", "last_seen_ts")
 
 
-def event_pk_order(raw: DataFrame) -> list[Column]:
-    """Total order for surrogate keys: run, path components, array position, id."""
-    run = F.col("run_index") if "run_index" in raw.columns else F.lit(0)
-    pos = F.coalesce(F.col("position"), F.lit(-1)) if "position" in raw.columns else F.lit(-1)
-    return [run, path_components(F.col("source_file")), pos, F.col("event_id")]
-
-
 def assign_event_pk(raw: DataFrame, start: int = 0) -> DataFrame:
-    """Add event_pk: start + rank in (run, path, position, id) order."""
-    keyed = raw.select("*", *[c.alias(f"_k{i}") for i, c in enumerate(event_pk_order(raw))])
-    keys = [F.col(f"_k{i}") for i in range(4)]
-    return number_rows(keyed, keys, start=start, name="event_pk").drop(*[f"_k{i}" for i in range(4)])
+    """Add event_pk: start + rank in (run, path components, array position, event id) order.
+
+    Rows are counted per source file, the per-file counts are turned into
+    starting offsets in (run, path) order -- a prefix sum over one row per
+    file -- and each row adds its rank inside its file.  A file's events are
+    parsed in one task anyway, so ranking inside a file adds no skew, and no
+    event-sized table is sorted globally.  Stored rows without a run or
+    position (run 0) rank by event id inside their file.
+    """
+    run = F.col("run_index") if "run_index" in raw.columns else F.lit(0)
+    pos = F.col("position") if "position" in raw.columns else F.lit(None).cast("bigint")
+    keyed = raw.withColumn("_run", run).withColumn("_pos", pos)
+    per_file = keyed.groupBy("_run", "source_file").agg(F.count("*").alias("_n"))
+    starts = prefix_sums(per_file, [F.col("_run"), path_components(F.col("source_file"))], "_n", "_start")
+    in_file = Window.partitionBy("_run", "source_file").orderBy(F.col("_pos").asc_nulls_first(), "event_id")
+    ranked = keyed.withColumn("_rank", F.row_number().over(in_file))
+    joined = ranked.join(starts.select("_run", "source_file", "_start"), ["_run", "source_file"])
+    return joined.withColumn("event_pk", F.lit(int(start)) + F.col("_start") + F.col("_rank")).drop(
+        "_run", "_pos", "_rank", "_start")
 
 
 def build_events(raw: DataFrame, start_pk: int = 0, with_pk: bool = True) -> DataFrame:
