@@ -59,10 +59,9 @@ def spikes_of(dau: DataFrame, sigmas: float = 2.0) -> DataFrame:
     The mean and population standard deviation are scalar subqueries over the
     day table, so no window or join gathers the days into one task.
     """
-    mean = dau.agg(F.avg("dau")).scalar()
-    std = dau.agg(F.stddev_pop("dau")).scalar()
+    stats_row = dau.agg(F.struct(F.avg("dau").alias("m"), F.stddev_pop("dau").alias("s"))).scalar()
     stats = dau.select(
-        "event_date", "dau", mean.alias("mean_dau"), std.alias("stddev_dau"),
+        "event_date", "dau", stats_row.getField("m").alias("mean_dau"), stats_row.getField("s").alias("stddev_dau"),
     ).withColumn("spike_threshold", F.col("mean_dau") + F.lit(sigmas) * F.col("stddev_dau"))
     return stats.where(F.col("dau") > F.col("spike_threshold")).orderBy("event_date")
 
