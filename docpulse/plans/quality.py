@@ -130,9 +130,11 @@ def check_foreign_keys(users: DataFrame, documents: DataFrame, events: DataFrame
     doc_keys = documents.select(F.col("document_id").alias("missing_id"))
 
     def orphans(refs: DataFrame, col: str, keys: DataFrame, kind: str) -> DataFrame:
-        ids = refs.where(F.col(col).isNotNull()).select(F.col(col).alias("missing_id"))
-        return ids.join(keys, "missing_id", "left_anti").groupBy("missing_id").agg(
-            F.count("*").alias("references")).select(F.lit(kind).alias("kind"), "missing_id", "references")
+        # count references per id first, so a hot id reaches the join as one row
+        counted = refs.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("missing_id")).agg(
+            F.count("*").alias("references"))
+        return counted.join(keys, "missing_id", "left_anti").select(
+            F.lit(kind).alias("kind"), "missing_id", "references")
 
     return (orphans(documents, "owner_user_id", user_keys, "document_owner")
             .unionByName(orphans(events, "user_id", user_keys, "event_user"))

@@ -124,7 +124,7 @@ def shared_never_edited(events: DataFrame) -> DataFrame:
     """Documents shared at least once and never edited by anyone."""
     docs = events.where(F.col("document_id").isNotNull())
     shared = docs.where(F.col("event_type") == SHARE).select("document_id").distinct()
-    edited = docs.where(F.col("event_type") == EDIT).select("document_id")
+    edited = docs.where(F.col("event_type") == EDIT).select("document_id").distinct()
     return shared.join(edited, "document_id", "left_anti").orderBy("document_id")
 
 
