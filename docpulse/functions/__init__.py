@@ -9,8 +9,7 @@ from docpulse.functions.json_values import (
     parse_single_json,
     variant_field,
     variant_text,
-    is_truthy,
-    first_truthy,
+    is_truthy_json,
     is_object,
 )
 from docpulse.functions.times import parse_event_ts, weekday_name, whole_seconds_between
@@ -18,6 +17,6 @@ from docpulse.functions.payload import payload_fields, integer_or_null
 
 __all__ = [
     "clean_text", "strip_space", "parse_single_json", "variant_field", "variant_text",
-    "is_truthy", "first_truthy", "is_object", "parse_event_ts", "weekday_name",
+    "is_truthy_json", "is_object", "parse_event_ts", "weekday_name",
     "whole_seconds_between", "payload_fields", "integer_or_null",
 ]

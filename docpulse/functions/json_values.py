@@ -33,30 +33,9 @@ def variant_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def _kind(value: Column) -> Column:
-    return F.schema_of_variant(value)
-
-
 def is_object(value: Column) -> Column:
     """True when the VARIANT is a JSON object."""
-    return F.coalesce(_kind(value).startswith("OBJECT"), F.lit(False))
-
-
-def is_truthy(value: Column) -> Column:
-    """JSON truthiness: null, "", 0, false, [] and {} are false; so is a missing value.
-
-    A string of spaces is truthy.
-    """
-    kind = _kind(value)
-    numeric = F.try_variant_get(value, "$", "double")
-    return (
-        F.when(value.isNull() | (kind == "VOID"), F.lit(False))
-        .when(kind == "STRING", F.length(F.try_variant_get(value, "$", "string")) > 0)
-        .when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
-        .when(kind.startswith("ARRAY"), F.size(F.try_variant_get(value, "$", "array<variant>")) > 0)
-        .when(kind.startswith("OBJECT"), kind != "OBJECT<>")
-        .otherwise(F.coalesce(numeric != 0, F.lit(True)))
-    )
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
 _FALSY_JSON = ["null", '""', "false", "[]", "{}"]
@@ -64,18 +43,9 @@ _ZERO_NUMBER = r"^-?0+(\.0*)?([eE][+-]?[0-9]+)?$"
 
 
 def is_truthy_json(value: Column, as_json: Column) -> Column:
-    """Truthiness from a VARIANT and its JSON text (one serialization per value)."""
-    return value.isNotNull() & ~as_json.isin(*_FALSY_JSON) & ~as_json.rlike(_ZERO_NUMBER)
-
+    """JSON truthiness from a VARIANT and its JSON text (one serialization per value).
 
-def first_truthy(event: Column, keys: list[str], last_as_fallback: bool) -> Column:
-    """The first of ``keys`` whose value is truthy, as a VARIANT.
-
-    With ``last_as_fallback`` the last key's value is returned even when it is
-    falsy (``a or b or c`` semantics); otherwise the result is null.
+    A missing value, null, "", any zero number, false, [] and {} are false;
+    everything else -- including a string of spaces -- is true.
     """
-    values = [variant_field(event, f"$['{k}']") for k in keys]
-    choices = [F.when(is_truthy(v), v) for v in values]
-    if last_as_fallback:
-        choices[-1] = values[-1]
-    return F.coalesce(*choices)
+    return value.isNotNull() & ~as_json.isin(*_FALSY_JSON) & ~as_json.rlike(_ZERO_NUMBER)

@@ -49,8 +49,28 @@ class Sources:
         return tables.build_events(self.catchup.raw)
 
     def report_events(self) -> DataFrame:
-        """The events table without surrogate keys, for reports that do not read them."""
-        return tables.build_events(self.catchup.raw, with_pk=False)
+        """The events table without surrogate keys, for reports that do not read them.
+
+        It is written once per snapshot of the source tables under the
+        checkpoint folder and read back, so reports scan stored Parquet (with
+        column pruning and filter push-down) instead of re-parsing every file.
+        The folder name is a fingerprint of the source files (paths, sizes,
+        modification times) and the schedule, so changed inputs get a new one.
+        """
+        from docpulse.sources.store import materialized
+
+        key = self._fingerprint()
+        return materialized(self.spark, f"report-events-{key}",
+                            lambda: tables.build_events(self.catchup.raw, with_pk=False))
+
+    def _fingerprint(self) -> str:
+        import hashlib
+
+        from docpulse.sources.store import file_signature
+
+        parts = [file_signature(self.spark, df) for df in (self.files, self.checkpoint, self.bronze)]
+        parts.append(f"{self.schedule.first_cutoff.isoformat()}/{self.schedule.last_cutoff.isoformat()}")
+        return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 
     def users(self) -> DataFrame:
         return tables.build_users(self.catchup.raw)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docpulse.functions.json_values import first_truthy, is_truthy_json, variant_field, variant_text
-from docpulse.functions.strings import clean_text, strip_space
+from docpulse.functions.json_values import is_truthy_json, variant_field, variant_text
+from docpulse.functions.strings import strip_space
 
 # Field aliases in priority order: the first truthy value wins.
 TIME_ALIASES = ["timestamp", "event_timestamp", "ts", "time"]
@@ -25,18 +25,6 @@ REASON_MISSING_ID = "missing_event_id"
 REASON_MISSING_TYPE = "missing_event_type"
 
 
-def normalized_columns(event: Column) -> dict[str, Column]:
-    """Typed columns of one event VARIANT, before the required-field check."""
-    return {
-        "event_id": clean_text(variant_text(variant_field(event, "$['event_id']"))),
-        "event_type": F.lower(clean_text(variant_text(variant_field(event, "$['event_type']")))),
-        "event_ts_raw": variant_text(first_truthy(event, TIME_ALIASES, last_as_fallback=False)),
-        "user_id": clean_text(variant_text(first_truthy(event, USER_ALIASES, last_as_fallback=True))),
-        "document_id": clean_text(variant_text(first_truthy(event, DOCUMENT_ALIASES, last_as_fallback=True))),
-        "session_id": clean_text(variant_text(first_truthy(event, SESSION_ALIASES, last_as_fallback=True))),
-    }
-
-
 def reject_reason(event_id: Column, event_type: Column) -> Column:
     """Why an event is rejected, or null when it is accepted.  The id is checked first."""
     return (

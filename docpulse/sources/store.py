@@ -96,3 +96,31 @@ class TableStore:
             if v is not None:
                 return int(v)
         return 0
+
+
+def file_signature(spark: SparkSession, df: DataFrame) -> str:
+    """Paths, sizes and modification times of the files behind a file-based DataFrame."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        entries.append(f"{f}:{status.getLen()}:{status.getModificationTime()}")
+    return ";".join(entries)
+
+
+def materialized(spark: SparkSession, name: str, build) -> DataFrame:
+    """A table written once under the checkpoint folder and read back.
+
+    ``build`` is called only when no complete copy named ``name`` exists.
+    """
+    from docpulse.session import checkpoint_root
+
+    path = f"{checkpoint_root(spark).rstrip('/')}/docpulse/{name}"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    if not marker.getFileSystem(conf).exists(marker):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
