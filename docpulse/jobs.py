@@ -44,24 +44,28 @@ class Sources:
     def as_of(self) -> str:
         return self.schedule.last_cutoff.date().isoformat()
 
-    def events(self) -> DataFrame:
-        """The flattened events table after all runs."""
-        return tables.build_events(self.catchup.raw)
-
-    def report_events(self) -> DataFrame:
-        """The events table without surrogate keys, for reports that do not read them.
+    def enriched(self) -> DataFrame:
+        """The raw table after all runs with parsed times and payload fields.
 
         It is written once per snapshot of the source tables under the
-        checkpoint folder and read back, so reports scan stored Parquet (with
-        column pruning and filter push-down) instead of re-parsing every file.
-        The folder name is a fingerprint of the source files (paths, sizes,
-        modification times) and the schedule, so changed inputs get a new one.
+        checkpoint folder and read back, so the tables and reports built from
+        it scan stored Parquet (with column pruning and filter push-down)
+        instead of re-parsing every file.  The folder name is a fingerprint of
+        the source files (paths, sizes, modification times) and the schedule,
+        so changed inputs get a new one.
         """
         from docpulse.sources.store import materialized
 
         key = self._fingerprint()
-        return materialized(self.spark, f"report-events-{key}",
-                            lambda: tables.build_events(self.catchup.raw, with_pk=False))
+        return materialized(self.spark, f"enriched-raw-{key}", lambda: tables.enrich(self.catchup.raw))
+
+    def events(self) -> DataFrame:
+        """The flattened events table after all runs."""
+        return tables.build_events(self.enriched())
+
+    def report_events(self) -> DataFrame:
+        """The events table's columns without surrogate keys, for reports."""
+        return self.enriched()
 
     def _fingerprint(self) -> str:
         import hashlib
@@ -73,10 +77,10 @@ class Sources:
         return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 
     def users(self) -> DataFrame:
-        return tables.build_users(self.catchup.raw)
+        return tables.build_users(self.enriched())
 
     def documents(self) -> DataFrame:
-        return tables.build_documents(self.catchup.raw)
+        return tables.build_documents(self.enriched())
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -161,7 +165,7 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_event_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs whose late events moved a known user's first-seen time earlier."""
     s = _sources(spark, source_dir)
-    return quality.late_event_merge(s.catchup.raw, s.schedule)
+    return quality.late_event_merge(s.enriched(), s.schedule)
 
 
 def duplicate_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,17 +179,20 @@ def duplicate_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw audit table after catching up all runs in one pass."""
-    return _sources(spark, source_dir).catchup.raw_table()
+    from docpulse.plans.loading import RAW_COLUMNS
+
+    rows = _sources(spark, source_dir).enriched().withColumn("event_ts", F.col("event_ts_raw"))
+    return rows.select(*RAW_COLUMNS)
 
 
 def parse_event_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw event's time text read as a UTC instant, its date and weekday."""
-    return tables.parse_event_time(_sources(spark, source_dir).catchup.raw)
+    return tables.parse_event_time(_sources(spark, source_dir).enriched())
 
 
 def extract_payload_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Title, owner, comment, share recipient and edit size of each raw event."""
-    return tables.extract_payload_fields(_sources(spark, source_dir).catchup.raw)
+    return tables.extract_payload_fields(_sources(spark, source_dir).enriched())
 
 
 def build_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,20 +230,20 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of raw_events, users, documents and events after all runs."""
     s = _sources(spark, source_dir)
-    raw = s.catchup.raw
+    raw = s.enriched()
     return quality.table_row_counts({"raw_events": raw, "users": s.users(), "documents": s.documents(),
                                      "events": raw})
 
 
 def alias_usage_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which alias supplied time, user, document and session fields, and how often."""
-    return quality.alias_usage_stats(_sources(spark, source_dir).catchup.raw)
+    return quality.alias_usage_stats(_sources(spark, source_dir).enriched())
 
 
 def document_title_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents whose events disagree on title or owner, with the kept title."""
     s = _sources(spark, source_dir)
-    return quality.document_title_conflicts(s.catchup.raw, s.documents())
+    return quality.document_title_conflicts(s.enriched(), s.documents())
 
 
 # ---------------------------------------------------------------- reports

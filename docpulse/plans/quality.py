@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docpulse.operators.normalize import FIELD_ALIASES, REASON_MISSING_ID, REASON_MISSING_TYPE, alias_supplier
 from docpulse.plans.schedule import LoadSchedule
-from docpulse.plans.tables import parse_event_ts, with_payload
+from docpulse.plans.tables import parse_event_ts, timed, with_payload
 
 
 def ingest_file_metrics(parsed: DataFrame, events: DataFrame, added: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def late_event_merge(raw: DataFrame, schedule: LoadSchedule) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    per_run = raw.where(F.col("user_id").isNotNull()).groupBy("user_id", "run_index").agg(
-        F.min(parse_event_ts(F.col("event_ts"))).alias("run_min"))
+    per_run = timed(raw.where(F.col("user_id").isNotNull())).groupBy("user_id", "run_index").agg(
+        F.min("ts").alias("run_min"))
     before = Window.partitionBy("user_id").orderBy("run_index").rowsBetween(Window.unboundedPreceding, -1)
     compared = per_run.withColumn("old_first_seen_ts", F.min("run_min").over(before))
     moved = compared.where((F.col("run_index") > 0) & F.col("old_first_seen_ts").isNotNull()
@@ -115,7 +115,8 @@ def alias_usage_stats(raw: DataFrame) -> DataFrame:
 
 def document_title_conflicts(raw: DataFrame, documents: DataFrame) -> DataFrame:
     """Documents whose events disagree on title or owner, with the title the table kept."""
-    rows = with_payload(raw.where(F.col("document_id").isNotNull()))
+    docs = raw.where(F.col("document_id").isNotNull())
+    rows = docs if "title" in docs.columns else with_payload(docs)
     agg = rows.groupBy("document_id").agg(
         F.count_distinct("title").alias("distinct_titles"),
         F.count_distinct("owner_user_id").alias("distinct_owners"),

@@ -41,14 +41,33 @@ def with_payload(raw: DataFrame) -> DataFrame:
     return raw.select("*", *[c.alias(n) for n, c in fields.items()])
 
 
+def enrich(raw: DataFrame) -> DataFrame:
+    """Raw rows with parsed time, weekday and payload fields added (see :func:`is_enriched`)."""
+    return with_payload(with_event_time(raw))
+
+
+def is_enriched(frame: DataFrame) -> bool:
+    """Whether a frame already carries parsed times and payload fields."""
+    return "event_ts_raw" in frame.columns and "title" in frame.columns
+
+
+def timed(frame: DataFrame) -> DataFrame:
+    """Rows with a parsed ``ts`` column, from enriched or raw rows."""
+    if "event_ts_raw" in frame.columns:
+        return frame.withColumn("ts", F.col("event_ts"))
+    return frame.withColumn("ts", parse_event_ts(F.col("event_ts")))
+
+
 def parse_event_time(raw: DataFrame) -> DataFrame:
     """(event_id, event_ts_raw, event_ts, event_date, day_of_week) per raw row."""
-    return with_event_time(raw).select("event_id", "event_ts_raw", "event_ts", "event_date", "day_of_week")
+    rows = raw if "event_ts_raw" in raw.columns else with_event_time(raw)
+    return rows.select("event_id", "event_ts_raw", "event_ts", "event_date", "day_of_week")
 
 
 def extract_payload_fields(raw: DataFrame) -> DataFrame:
     """(event_id, title, owner_user_id, comment_text, shared_with_user_id, edit_chars_delta) per raw row."""
-    return with_payload(raw).select("event_id", "title", "owner_user_id", "comment_text", "shared_with_user_id",
+    rows = raw if "title" in raw.columns else with_payload(raw)
+    return rows.select("event_id", "title", "owner_user_id", "comment_text", "shared_with_user_id",
                                     "edit_chars_delta")
 
 
@@ -58,8 +77,8 @@ def build_users(raw: DataFrame) -> DataFrame:
     Owners and share recipients who never act are not users.  min/max merge
     in any order, so the result does not depend on how loads were split.
     """
-    timed = raw.where(F.col("user_id").isNotNull()).select("user_id", parse_event_ts(F.col("event_ts")).alias("ts"))
-    return timed.groupBy("user_id").agg(F.min("ts").alias("first_seen_ts"), F.max("ts").alias("last_seen_ts"))
+    rows = timed(raw.where(F.col("user_id").isNotNull())).select("user_id", "ts")
+    return rows.groupBy("user_id").agg(F.min("ts").alias("first_seen_ts"), F.max("ts").alias("last_seen_ts"))
 
 
 def _earliest(value: str) -> Column:
@@ -78,10 +97,9 @@ def build_documents(raw: DataFrame) -> DataFrame:
     large share of events does not land whole in one task.
     """
     run = F.greatest(F.coalesce(F.col("run_index"), F.lit(1)), F.lit(1)) if "run_index" in raw.columns else F.lit(1)
-    rows = with_payload(raw.where(F.col("document_id").isNotNull())).select(
-        "document_id", "event_id", run.alias("run"), parse_event_ts(F.col("event_ts")).alias("ts"),
-        "title", "owner_user_id",
-    )
+    docs = raw.where(F.col("document_id").isNotNull())
+    with_fields = docs if is_enriched(docs) else with_payload(docs)
+    rows = timed(with_fields).select("document_id", "event_id", run.alias("run"), "ts", "title", "owner_user_id")
     per_run = rows.groupBy("document_id", "run").agg(
         F.min("ts").alias("created_ts"),
         F.max("ts").alias("last_ts"),
@@ -118,7 +136,7 @@ def assign_event_pk(raw: DataFrame, start: int = 0) -> DataFrame:
 
 def build_events(raw: DataFrame, start_pk: int = 0, with_pk: bool = True) -> DataFrame:
     """The flattened fact table: parsed time, weekday, payload fields, event_pk."""
-    rows = with_payload(with_event_time(raw))
+    rows = raw if is_enriched(raw) else enrich(raw)
     if with_pk:
         rows = assign_event_pk(rows, start=start_pk)
     else:
