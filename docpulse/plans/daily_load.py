@@ -16,6 +16,7 @@ freezing new keys and refreshing last_seen_ts, facts by appending.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Callable
@@ -80,42 +81,60 @@ def raw_load(store: TableStore, files: DataFrame, run_ts: datetime, batch: int,
 
 
 def transform(store: TableStore, batch: int, on_write: OnWrite | None = None) -> None:
-    """Stage 2: refresh users and documents and append fact rows from raw rows alone."""
+    """Stage 2: refresh users and documents and append fact rows from raw rows alone.
+
+    The three table writes are independent Spark jobs and are submitted
+    together; each reports its completion to ``on_write``, and a failure of
+    any of them fails the stage (a retry rewrites all three).
+    """
     raw_batches = [b for b in store.batches("raw_events") if b <= batch]
     raw_all = store.read_batches("raw_events", raw_batches).withColumnRenamed("batch", "run_index")
 
-    # users: previous snapshot merged with the new raw rows' per-user min/max
-    u_batch, users_prev = store.snapshot("users", batch - 1)
-    new_for_users = raw_all.where(F.col("run_index") > u_batch)
-    merged = tables.build_users(new_for_users)
-    if users_prev is not None:
-        merged = users_prev.unionByName(merged).groupBy("user_id").agg(
-            F.min("first_seen_ts").alias("first_seen_ts"), F.max("last_seen_ts").alias("last_seen_ts"))
-    store.write(merged, "users", batch)
-    _notify(on_write, "users")
-
-    # documents: freeze documents seen for the first time, refresh last_seen_ts
-    d_batch, docs_prev = store.snapshot("documents", batch - 1)
-    fresh_rows = raw_all.where(F.col("run_index") > d_batch)
-    fresh_docs = tables.build_documents(fresh_rows.withColumn("run_index", F.lit(1)))
-    if docs_prev is None:
-        docs = fresh_docs
-    else:
-        seen = fresh_docs.select("document_id", F.col("last_seen_ts").alias("_new_last"))
-        kept = docs_prev.join(seen, "document_id", "left").select(
-            "document_id", "title", "owner_user_id", "created_ts",
-            F.greatest("last_seen_ts", "_new_last").alias("last_seen_ts"))
-        docs = kept.unionByName(fresh_docs.join(docs_prev.select("document_id"), "document_id", "left_anti"))
-    store.write(docs, "documents", batch)
-    _notify(on_write, "documents")
-
-    # events: fact rows for raw batches not yet flattened, numbered after the stored ones
-    e_batches = [b for b in store.batches("events") if b < batch]
-    e_last = e_batches[-1] if e_batches else -1
-    start = store.max_of("events", "event_pk", batch - 1)
-    pending = raw_all.where(F.col("run_index") > e_last)
-    store.write(tables.build_events(pending, start_pk=start), "events", batch)
-    _notify(on_write, "events")
+    def users() -> None:
+        # previous snapshot merged with the new raw rows' per-user min/max
+        u_batch, users_prev = store.snapshot("users", batch - 1)
+        merged = tables.build_users(raw_all.where(F.col("run_index") > u_batch))
+        if users_prev is not None:
+            merged = users_prev.unionByName(merged).groupBy("user_id").agg(
+                F.min("first_seen_ts").alias("first_seen_ts"), F.max("last_seen_ts").alias("last_seen_ts"))
+        store.write(merged, "users", batch)
+        _notify(on_write, "users")
+
+    def documents() -> None:
+        # freeze documents seen for the first time, refresh last_seen_ts of known ones
+        d_batch, docs_prev = store.snapshot("documents", batch - 1)
+        fresh_rows = raw_all.where(F.col("run_index") > d_batch)
+        fresh_docs = tables.build_documents(fresh_rows.withColumn("run_index", F.lit(1)))
+        if docs_prev is None:
+            docs = fresh_docs
+        else:
+            seen = fresh_docs.select("document_id", F.col("last_seen_ts").alias("_new_last"))
+            kept = docs_prev.join(seen, "document_id", "left").select(
+                "document_id", "title", "owner_user_id", "created_ts",
+                F.greatest("last_seen_ts", "_new_last").alias("last_seen_ts"))
+            docs = kept.unionByName(fresh_docs.join(docs_prev.select("document_id"), "document_id", "left_anti"))
+        store.write(docs, "documents", batch)
+        _notify(on_write, "documents")
+
+    def events() -> None:
+        # fact rows for raw batches not yet flattened, numbered after the stored ones
+        e_batches = [b for b in store.batches("events") if b < batch]
+        e_last = e_batches[-1] if e_batches else -1
+        start = store.max_of("events", "event_pk", batch - 1)
+        pending = raw_all.where(F.col("run_index") > e_last)
+        store.write(tables.build_events(pending, start_pk=start), "events", batch)
+        _notify(on_write, "events")
+
+    _together(users, documents, events)
+
+
+def _together(*steps: Callable[[], None]) -> None:
+    """Run independent steps as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
 
 
 def record(store: TableStore, paths: DataFrame, run_ts: datetime, batch: int,
