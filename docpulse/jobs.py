@@ -12,6 +12,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from docpulse.plans.loading import CatchUp, new_files
 from docpulse.plans.schedule import LoadSchedule
 from docpulse.session import prepare
 from docpulse.sources import landing
+from docpulse.sources.store import file_signature, materialized
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -54,8 +56,6 @@ class Sources:
         the source files (paths, sizes, modification times) and the schedule,
         so changed inputs get a new one.
         """
-        from docpulse.sources.store import materialized
-
         key = self._fingerprint()
         return materialized(self.spark, f"enriched-raw-{key}", lambda: tables.enrich(self.catchup.raw))
 
@@ -68,18 +68,16 @@ class Sources:
         return self.enriched()
 
     def _fingerprint(self) -> str:
-        import hashlib
-
-        from docpulse.sources.store import file_signature
-
         parts = [file_signature(self.spark, df) for df in (self.files, self.checkpoint, self.bronze)]
         parts.append(f"{self.schedule.first_cutoff.isoformat()}/{self.schedule.last_cutoff.isoformat()}")
         return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 
     def users(self) -> DataFrame:
+        """The users table after all runs."""
         return tables.build_users(self.enriched())
 
     def documents(self) -> DataFrame:
+        """The documents table after all runs, metadata frozen at first sight."""
         return tables.build_documents(self.enriched())
 
 
