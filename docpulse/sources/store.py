@@ -98,16 +98,20 @@ class TableStore:
         return 0
 
 
-def file_signature(spark: SparkSession, df: DataFrame) -> str:
-    """Paths, sizes and modification times of the files behind a file-based DataFrame."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        entries.append(f"{f}:{status.getLen()}:{status.getModificationTime()}")
-    return ";".join(entries)
+def file_signature(spark: SparkSession, path: str) -> str:
+    """A summary of the files under ``path``: count, total size, newest change, and a hash of all three per file.
+
+    The listing is Spark's own (parallel for large folders) and only file
+    metadata is read; the summary is aggregated on the executors, so the
+    driver receives one row however many files there are.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+               .select("path", "length", "modificationTime"))
+    row = listing.agg(
+        F.count("*").alias("n"), F.sum("length").alias("bytes"), F.max("modificationTime").alias("newest"),
+        F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1 << 40)).alias("h"),
+    ).first()
+    return f"{row['n']}:{row['bytes']}:{row['newest']}:{row['h']}"
 
 
 def materialized(spark: SparkSession, name: str, build) -> DataFrame:
