@@ -449,8 +449,7 @@ def restart_after_failure(spark: SparkSession, source_dir: str, fail_run: int |
                 daily_load(store, s.files, cut, on_write=stop)
             except StopAfterWrite:
                 pass
-            if store.last_committed() >= i:
-                continue
+        # (re)start the run; after a stop past its checkpoint write this run adds nothing
         daily_load(store, s.files, cut)
     return store.table("raw_events").select(*RAW_COLUMNS)
 

@@ -30,16 +30,24 @@ class LoadSchedule:
     @staticmethod
     def covering(checkpoint: DataFrame, files: DataFrame, hour: int = 6) -> "LoadSchedule":
         """Daily runs from the first cut-off after the checkpoint's last record
-        through the first cut-off after the last landed file (two scalars)."""
+        through the first cut-off after the last landed file (two scalars).
+
+        Without a checkpoint the first run is the first cut-off after the
+        earliest landed file; without files there is a single run.
+        """
         last_record = checkpoint.agg(F.max("recorded_ts")).first()[0]
-        last_landed = files.agg(F.max("landed_ts")).first()[0]
+        span = files.agg(F.min("landed_ts"), F.max("landed_ts")).first()
+        first_landed, last_landed = span[0], span[1]
 
         def next_cutoff(ts: datetime) -> datetime:
             c = ts.replace(hour=hour, minute=0, second=0, microsecond=0)
             return c if c > ts else c + timedelta(days=1)
 
-        first = next_cutoff(last_record)
-        last = max(first, next_cutoff(last_landed))
+        start = last_record or first_landed
+        if start is None:
+            raise ValueError("no checkpoint records and no landed files: nothing to schedule")
+        first = next_cutoff(start)
+        last = max(first, next_cutoff(last_landed)) if last_landed is not None else first
         return LoadSchedule(first, last)
 
     @property
