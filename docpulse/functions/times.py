@@ -43,6 +43,17 @@ def parse_event_ts(text: Column) -> Column:
     return F.when(matched & micros.isNotNull(), F.timestamp_add("MICROSECOND", micros, _epoch()))
 
 
+def utc_wall_time(instant: Column) -> Column:
+    """An instant (TIMESTAMP) as UTC wall time (TIMESTAMP_NTZ), whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
+def hour_start(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour, computed without the session time zone."""
+    hours = F.floor(F.timestamp_diff("MICROSECOND", _epoch(), ts) / F.lit(3_600_000_000))
+    return F.timestamp_add("HOUR", hours, _epoch())
+
+
 def weekday_name(ts: Column) -> Column:
     """Full English weekday name ('Sunday'..'Saturday') of a timestamp, or null."""
     return F.date_format(ts, "EEEE")

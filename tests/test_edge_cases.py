@@ -164,3 +164,17 @@ def test_heavy_sharers(spark):
     df = facts(spark, rows)
     assert [tuple(r) for r in heavy_sharers_without_edits(df).collect()] == [("nulldocs", 5, 0)]
     assert "nulldocs" not in [r["user_id"] for r in shared_documents_per_user(df).collect()]
+
+
+def test_hour_start_ignores_session_zone(spark):
+    from docpulse.functions.times import hour_start
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 12, 1, 10, 45, 12),), (dt.datetime(1969, 12, 31, 23, 59),)],
+                                   "ts timestamp_ntz")
+        got = [r[0] for r in df.select(hour_start(F.col("ts"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.datetime(2026, 12, 1, 10), dt.datetime(1969, 12, 31, 23)]
