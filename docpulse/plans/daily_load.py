@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,10 +73,18 @@ def raw_load(store: TableStore, files: DataFrame, run_ts: datetime, batch: int,
     offered = new_files(files, recorded, before=before).withColumn("run_index", F.lit(batch))
     parsed = parse_files(offered, ["run_index"])
     events = file_events(parsed, ["run_index"])
-    accepted = events.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    stored_ids = store.read_upto("raw_events", earlier).select("event_id")
-    added = as_raw_rows(first_copies(accepted, stored_ids, ["run_index", "path_parts", "position"]))
-    store.write(added.select(*RAW_COLUMNS, "position"), "raw_events", batch)
+    accepted = events.where(F.col("reject_reason").isNull()).drop("reject_reason").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    # only stored ids that occur among today's candidates matter: semi-joining the
+    # history with the day's distinct ids lets the day's side be broadcast, so the
+    # history is scanned (id column only) but never shuffled
+    todays_ids = accepted.select("event_id").distinct()
+    seen_ids = store.read_upto("raw_events", earlier).select("event_id").join(todays_ids, "event_id", "left_semi")
+    added = as_raw_rows(first_copies(accepted, seen_ids, ["run_index", "path_parts", "position"]))
+    try:
+        store.write(added.select(*RAW_COLUMNS, "position"), "raw_events", batch)
+    finally:
+        accepted.unpersist()
     _notify(on_write, "raw_events")
     return offered.select("file_path")
 
