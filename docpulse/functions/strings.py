@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space removed from both ends of ids, types and file texts: every
-# Unicode White_Space character plus the four ASCII separators U+001C..U+001F,
-# which the app's own loader also treats as space.
+# Unicode White_Space character plus the four ASCII separators U+001C..U+001F
+# (the same set Python's str.strip removes, so ids trimmed by Python clients
+# and by these plans agree).
 _EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 
 
