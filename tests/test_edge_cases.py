@@ -26,7 +26,7 @@ BODIES = {
     "/l/junk.json": b'{"event_id": "k1", "event_type": "x"} trailing',
     "/l/twoobj.json": b'{"event_id": "k2", "event_type": "x"},{"event_id": "k3", "event_type": "x"}',
     "/l/closing.json": b'{"event_id": "k4", "event_type": "x"}]',
-    "/l/bom.json": '﻿{"event_id": "b1", "event_type": "x"}'.encode(),
+    "/l/bom.json": '\ufeff{"event_id": "b1", "event_type": "x"}'.encode(),
     "/l/nan.json": b'{"event_id": "n1", "event_type": "x", "v": NaN}',
     "/l/utf.json": b'{"event_id": "u1", "event_type": "x", "note": "ab\xffcd"}',
     "/l/dup.json": b'{"event_id": "d1", "event_type": "x", "user_id": "first", "user_id": "last"}',
@@ -39,7 +39,7 @@ BODIES = {
         {"event_id": "al3", "event_type": "x", "uid": 0},
         {"event_id": "al4", "event_type": "x", "timestamp": "", "ts": "2025-01-01T00:00:00Z"},
         {"event_id": "al5", "event_type": "x", "document_id": [], "documentId": {}, "doc_id": False},
-        {"event_id": "al6", "event_type": "x", "session_id": "s　", "time": 1735725912},
+        {"event_id": "al6", "event_type": "x", "session_id": "s\u3000", "time": 1735725912},
         {"event_type": "x"},
         {"event_id": "  ", "event_type": "x"},
         {"event_id": "nt"},
@@ -86,7 +86,7 @@ def test_normalized_fields_match_python(files):
     assert got[("/l/nested/deep.json", 0)]["event_id"] == "0"
     assert got[("/l/nested/deep.json", 0)]["event_type"] == "document_edit"
     assert got[("/l/dup.json", 0)]["user_id"] == "last"
-    assert "�" in got[("/l/utf.json", 0)]["raw_json"]
+    assert "\ufffd" in got[("/l/utf.json", 0)]["raw_json"]
     assert got[("/l/aliases.json", 0)]["user_id"] == "a"
     assert got[("/l/aliases.json", 1)]["user_id"] is None
     assert got[("/l/aliases.json", 2)]["user_id"] == "0"

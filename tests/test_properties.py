@@ -29,13 +29,13 @@ def bodies(draw):
     elif mutation == "junk":
         text += draw(st.sampled_from([" x", "}", "]", ",1", "\n{}", " "]))
     elif mutation == "bom":
-        text = "﻿" + text
+        text = "\ufeff" + text
     elif mutation == "lines":
         text = text + "\n" + text
     elif mutation == "nan":
         text = text.replace("0", "NaN", 1)
     elif mutation == "space":
-        text = draw(st.sampled_from([" ", "　", "\x1c", "\t\n", " "])) + text + " "
+        text = draw(st.sampled_from([" ", "\u3000", "\x1c", "\t\n", "\xa0"])) + text + "\u2028"
     elif mutation == "dupkey" and text.startswith("{") and len(text) > 2:
         text = '{"k": 1, "k": 2, ' + text[1:] if text != "{}" else '{"k": 1, "k": 2}'
     return text.encode("utf-8")
@@ -68,7 +68,7 @@ def times(draw):
             if draw(st.booleans()):
                 parts.append("." + "".join(draw(st.lists(st.sampled_from("0123456789"), min_size=1, max_size=9))))
     zone = draw(st.sampled_from(["", "", "Z", "z", "+05:30", "-02:00", "+14:00", "-19:00", "+0530", "UTC"]))
-    pad = draw(st.sampled_from(["", " ", "\t", "　"]))
+    pad = draw(st.sampled_from(["", " ", "\t", "\u3000"]))
     return pad + "".join(parts) + zone + pad
 
 
