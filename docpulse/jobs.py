@@ -68,8 +68,8 @@ class Sources:
         return self.enriched()
 
     def _fingerprint(self) -> str:
-        parts = [file_signature(self.spark, f"{self.source_dir.rstrip('/')}/{name}.parquet")
-                 for name in ("event_files", "ingested_files", "bronze_history")]
+        parts = [file_signature(self.spark, [f"{self.source_dir.rstrip('/')}/{name}.parquet"
+                                             for name in ("event_files", "ingested_files", "bronze_history")])]
         parts.append(f"{self.schedule.first_cutoff.isoformat()}/{self.schedule.last_cutoff.isoformat()}")
         return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 

@@ -98,14 +98,14 @@ class TableStore:
         return 0
 
 
-def file_signature(spark: SparkSession, path: str) -> str:
-    """A summary of the files under ``path``: count, total size, newest change, and a hash of all three per file.
+def file_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A summary of the files under ``paths``: count, total size, newest change, and a hash per file.
 
-    The listing is Spark's own (parallel for large folders) and only file
-    metadata is read; the summary is aggregated on the executors, so the
+    One Spark listing of all paths (parallel for large folders) reads only
+    file metadata, and the summary is aggregated on the executors, so the
     driver receives one row however many files there are.
     """
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
                .select("path", "length", "modificationTime"))
     row = listing.agg(
         F.count("*").alias("n"), F.sum("length").alias("bytes"), F.max("modificationTime").alias("newest"),
