@@ -25,6 +25,7 @@ from docpulse.sources.landing import (
     is_event_file,
     parse_payloads,
     path_components,
+    spread,
 )
 
 RAW_COLUMNS = ["event_id", "event_type", "event_ts", "user_id", "document_id", "session_id", "source_file",
@@ -44,7 +45,8 @@ def new_files(files: DataFrame, checkpoint_paths: DataFrame, before=None) -> Dat
 
 def parse_files(files: DataFrame, keep: list[str]) -> DataFrame:
     """Decode and classify files: keeps ``keep`` columns plus status, value, events."""
-    texts = files.select(*keep, F.col("file_path").alias("source_file"), decode_text(F.col("body")).alias("text"))
+    texts = spread(files, "file_path").select(
+        *keep, F.col("file_path").alias("source_file"), decode_text(F.col("body")).alias("text"))
     return parse_payloads(texts).drop("text")
 
 

@@ -41,6 +41,19 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows by ``keys`` when the input has fewer partitions than cores.
+
+    A small landing table stored as one row group is read by a single task;
+    spreading it lets every core parse files.  Inputs that already have enough
+    partitions (any large table) are left as they are, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def is_event_file(path: Column) -> Column:
     """Event files are the paths ending in '.json' (case-sensitive)."""
     return path.endswith(EVENT_FILE_SUFFIX)
@@ -53,7 +66,7 @@ def decode_text(body: Column) -> Column:
 
 def scan_event_files(files: DataFrame) -> DataFrame:
     """One row per event file with its decoded text: (source_file, text)."""
-    return files.where(is_event_file(F.col("file_path"))).select(
+    return spread(files.where(is_event_file(F.col("file_path"))), "file_path").select(
         F.col("file_path").alias("source_file"), decode_text(F.col("body")).alias("text")
     )
 
