@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docpulse.functions.json_values import is_object, parse_single_json
 from docpulse.functions.strings import strip_space
+from docpulse.functions.times import utc_wall_time
 from docpulse.session import prepare
 
 EVENT_FILE_SUFFIX = ".json"
@@ -26,7 +27,7 @@ STATUS_NOT_OBJECT = "not_object"
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List every file under ``folder`` (recursively) with its bytes.
 
-    ``landed_ts`` is the file's modification time.  Spark's file listing skips
+    ``landed_ts`` is the file's modification time as UTC wall time.  Spark's file listing skips
     names starting with '_' or '.', so such files are not seen by this reader.
     """
     return (
@@ -35,7 +36,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select(
             F.col("path").alias("file_path"),
-            F.col("modificationTime").alias("landed_ts"),
+            utc_wall_time(F.col("modificationTime")).alias("landed_ts"),
             F.col("content").alias("body"),
         )
     )
