@@ -35,6 +35,8 @@ OnWrite = Callable[[str], None]
 
 @dataclass
 class RunResult:
+    """The table batch a run wrote and its cut-off."""
+
     batch: int
     run_ts: datetime
 
@@ -52,8 +54,12 @@ def seed(store: TableStore, bronze: DataFrame, checkpoint: DataFrame) -> None:
     """
     if store.last_committed() >= 0:
         return
-    store.write(bronze.select(*RAW_COLUMNS).withColumn("position", F.lit(None).cast("bigint")), "raw_events", 0)
-    store.write(tables.build_users(bronze), "users", 0)
+    _together(
+        lambda: store.write(bronze.select(*RAW_COLUMNS).withColumn("position", F.lit(None).cast("bigint")),
+                            "raw_events", 0),
+        lambda: store.write(tables.build_users(bronze), "users", 0),
+    )
+    # the checkpoint batch is written last: it marks batch 0 as complete
     store.write(checkpoint.select("file_path", "recorded_ts"), "ingested_files", 0)
 
 
