@@ -21,37 +21,56 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, seeds: DataFrame | None = None, max_rounds: int = 1000) -> DataFrame:
+def join_spread(many: DataFrame, one: DataFrame, key: str, how: str = "inner", copies: int = 8) -> DataFrame:
+    """Join on ``key``, which is unique in ``one`` but may be hot in ``many``.
+
+    Rows of ``many`` with the same key are dealt over ``copies`` partitions, each
+    with its own copy of the matching row, so one key never fills one task.
+    """
+    others = [c for c in many.columns if c != key]
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*others), F.lit(copies)))
+    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1).cast("bigint"))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def connected_components(edges: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """(node, component): the smallest seed label reachable from each node, ignoring direction.
 
-    ``edges`` has ``src`` and ``dst``.  ``seeds`` (node, label) gives each
-    node's initial label; by default every node is labelled by itself, so a
-    component is named by its smallest node.  Nodes without a seed start
-    unlabelled.  Each round takes the minimum label over neighbours and then
-    jumps to the label's own label, which shortcuts long chains.
+    ``edges`` has ``src`` and ``dst``.  ``seeds`` (node, label) gives labels to
+    nodes; by default every node is labelled by itself, so a component is named
+    by its smallest node.  A component without a seed gets null.
+
+    Works by contraction: in each round every node merges into the neighbour (or
+    itself) that comes first in a pseudo-random order of that round, and edges
+    between merged nodes go on to the next round.  The random order keeps the
+    number of rounds logarithmic, also on long chains; the loop ends only when
+    no edge is left.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    und = _undirected(edges).checkpoint()
-    nodes = und.select(F.col("src").alias("node")).distinct()
-    if seeds is None:
-        labels = nodes.withColumn("label", F.col("node"))
-    else:
-        labels = nodes.join(seeds, "node", "left")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        msgs = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
-        jumps = spread.join(labels.select(F.col("node").alias("label"), F.col("label").alias("_via")),
-                            "label", "left")
-        new = jumps.select("node", F.least(F.col("label"), F.col("_via")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label").isNotNull() & (F.col("_old").isNull() | (F.col("label") < F.col("_old")))).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    checkpoint_root(edges.sparkSession)
+    live = _undirected(edges).checkpoint()
+    merged = []
+    while not live.isEmpty():
+        def rank(name: str, turn: int = len(merged)):
+            return F.struct(F.xxhash64(F.lit(turn), F.col(name)).alias("rank"), F.col(name).alias("node"))
+        first = live.groupBy("src").agg(F.min(rank("dst")).alias("first"))
+        step = first.select(F.col("src").alias("node"),
+                            F.least(F.col("first"), rank("src"))["node"].alias("into")).checkpoint()
+        merged.append(step)
+        half = join_spread(live, step.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+        both = join_spread(half.select("a", "dst"), step.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
+        live = both.where("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint()
+    if not merged:
+        return edges.select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0)
+    groups = merged.pop()
+    while merged:  # a node's group is the group of the node it merged into
+        later = groups.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        groups = join_spread(merged.pop(), later, "into", "left").select(
+            "node", F.coalesce("last", "into").alias("into"))
+    groups = groups.checkpoint()
+    labelled = (groups.withColumn("label", F.col("node")) if seeds is None
+                else groups.join(seeds.select("node", "label"), "node", "left"))
+    names = labelled.groupBy("into").agg(F.min("label").alias("component"))
+    return join_spread(groups, names, "into").select("node", "component")
 
 
 def reachable(edges: DataFrame, source: str, max_rounds: int = 100000) -> DataFrame:
