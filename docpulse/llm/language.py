@@ -146,8 +146,10 @@ def learn(docs: DataFrame, per_language: int = 400, id_column: str = "doc_id", t
     """
     usable = docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(language_column).alias("lang")).where("lang is not null")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = usable.withColumn("place", place).where(F.col("place") <= per_language).select("id", "lang").distinct()
+    for group in ([F.pmod("id", F.lit(64)), "lang"], ["lang"]):  # the first step spreads a frequent language
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id"))
+        usable = usable.withColumn("place", place).where(F.col("place") <= per_language).select("id", "lang")
+    chosen = usable.distinct()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
         F.broadcast(chosen), "id")  # at most per_language rows a language
 
@@ -172,7 +174,7 @@ def learn(docs: DataFrame, per_language: int = 400, id_column: str = "doc_id", t
     return LanguageModel(languages, scores.astype(np.float32), uses)
 
 
-def language_of(model: LanguageModel, text: Column, penalty: float = 8.0, spans: bool = True) -> Column:
+def language_of(model: LanguageModel, text: Column, penalty: float = 25.0, spans: bool = True) -> Column:
     """A struct for each text: ``lang`` (one of the model's languages), ``score`` and ``spans``.
 
     ``lang`` labels most letters, ``score`` is its share of them.  ``spans`` lists

@@ -147,24 +147,23 @@ class LineIndex:
             F.collect_set("at").alias("dropped"))
 
     def clean(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """``docs`` with its text column rid of repeated lines, and ``n_lines`` and ``n_dropped`` added.
+        """``docs`` with its text column rid of repeated lines, and ``n_lines`` and ``n_dropped`` added or replaced.
 
         A line that several documents of the index hold stays in the one with the
         smallest id, as often as it occurs there.  A null text counts as one empty
         line and becomes the empty text; documents without an id or outside the
         index keep all their lines.
         """
-        marked = docs.join(self.dropped().select(F.col("doc_id").alias("_of"), F.col("dropped").alias("_dropped")),
-                           F.col(id_column) == F.col("_of"), "left")
-        text = F.coalesce(F.col(text_column), F.lit(""))
+        own = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.struct(*docs.columns).alias("row"))
+        marked = own.join(self.dropped(), "doc_id", "left")
+        text = F.coalesce(F.col("row")[text_column], F.lit(""))
         lines = F.split(text, "\n", -1)
-        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
         kept = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
-        return marked.withColumns({
-            "n_lines": F.size(lines).cast("long"),
-            "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
-            text_column: F.when(F.col("_dropped").isNull(), text).otherwise(kept),
-        }).drop("_of", "_dropped")
+        new = {text_column: F.when(F.col("dropped").isNull(), text).otherwise(kept), "n_lines": F.size(lines).cast("long"),
+               "n_dropped": F.coalesce(F.size("dropped"), F.lit(0)).cast("long")}
+        old = {c: F.col("row")[c] for c in docs.columns}
+        return marked.select(*(x.alias(c) for c, x in (old | new).items()))
 
 
 def remove_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docpulse.llm.common import in_pieces, texts_of
-from docpulse.llm.tokenizing import Encoder, share
+from docpulse.llm.tokenizing import encoder, share
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, ids binary")
@@ -148,11 +148,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 2048, sent
         packer = None
         for batch in in_pieces(batches, "text"):
             if packer is None:
-                encoder = Encoder(definition.value)
-                packer = Packer(longest, np.array(encoder.ids_ending_in(".!?。！？")), sentence_price, inner_price,
+                codes = encoder(definition.value)
+                packer = Packer(longest, np.array(codes.ids_ending_in(".!?。！？")), sentence_price, inner_price,
                                 sequence_price, TaskContext.get().partitionId() << 33)
             end = np.array([end_id], "<u4").tobytes()
-            encoded = [np.frombuffer(ids + end, "<u4") for ids in encoder.encode(texts_of(batch))]
+            encoded = [np.frombuffer(ids + end, "<u4") for ids in codes.encode(texts_of(batch))]
             keys = batch.column("id").to_pylist()
             if pieces := packer.add([(k, len(x), 0, x) for k, x in zip(keys, encoded)]):
                 yield pa.RecordBatch.from_pydict(pieces)

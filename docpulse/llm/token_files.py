@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docpulse.llm.common import in_pieces, stored, texts_of
-from docpulse.llm.tokenizing import Encoder, share
+from docpulse.llm.tokenizing import encoder, share
 from docpulse.session import new_work_dir
 
 #: Stands for a null document id in the files.
@@ -57,11 +57,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, place = None, TaskContext.get().partitionId()
+        codes, place = None, TaskContext.get().partitionId()
         for batch in in_pieces(batches, "text"):
-            if encoder is None:
-                encoder = Encoder(definition.value)
-                kind = np.dtype("<u2" if encoder.vocabulary_size <= 1 << 16 and end_id < 1 << 16 else "<u4")
+            if codes is None:
+                codes = encoder(definition.value)
+                kind = np.dtype("<u2" if codes.vocabulary_size <= 1 << 16 and end_id < 1 << 16 else "<u4")
                 files, root = _open_folder(folder)
                 files.create_dir(root, recursive=True)
                 name = f"{place:06d}-{uuid.uuid4().hex[:12]}"
@@ -69,14 +69,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
                 documents_file = files.open_output_stream(f"{root}/{name}.documents")
                 documents = tokens = 0
             end = np.array([end_id], "<u4").tobytes()
-            encoded = [ids + end for ids in encoder.encode(texts_of(batch))]
+            encoded = [ids + end for ids in codes.encode(texts_of(batch))]
             lengths = np.array([len(x) // 4 for x in encoded], "<i8")
             keys = batch.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
             starts = tokens + np.cumsum(lengths) - lengths
             ids_file.write(np.frombuffer(b"".join(encoded), "<u4").astype(kind).tobytes())
             documents_file.write(np.stack([keys, starts], axis=1).astype("<i8").tobytes())
             documents, tokens = documents + len(encoded), tokens + int(lengths.sum())
-        if encoder is not None:
+        if codes is not None:
             ids_file.close()
             documents_file.close()
             yield pa.RecordBatch.from_pydict({

@@ -2,15 +2,20 @@
 
 Most words of a corpus occur again and again.  Where a tokenizer drops white
 space, the ids of a text are those of its white-space-separated pieces one after
-another, so each piece is encoded once per task and looked up afterwards.
-Other tokenizers get the whole texts.
+another, so each piece is encoded once and looked up afterwards.  A worker process
+keeps what it knows from task to task.  Other tokenizers get the whole texts.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from array import array
+from functools import lru_cache
+from itertools import islice
 
+import numpy as np
 from pyspark import SparkContext
 
 WORD_BPE = "word_bpe_49k.json"
@@ -32,21 +37,35 @@ def share(sc: SparkContext, path: str):
     return sc.broadcast(definition_of(path))
 
 
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The worker process's encoder for a tokenizer."""
+    return Encoder(definition)
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
     PROBES = ("a b", " a\n\nb ", "x.\ty", "é, ü", "1 2", "' s", "a  's . . b")
 
-    def __init__(self, definition: str, most_kept: int = 700_000):
-        """``most_kept``: pieces remembered before the memory is emptied and refilled."""
+    def __init__(self, definition: str, most_kept: int = 1_500_000):
+        """``most_kept``: pieces remembered before the later half of them is forgotten."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses the cores
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._known: dict[bytes, bytes] = {}
+        self._stop, self._comma = self._plain([".", ","])
         self._most = most_kept
+        parts = json.loads(definition)
+        inner = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+        splits = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, *inner[1:]]}
+        #: For lower-case words, which need no normalizing and no further splitting.
+        self._of_words = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": splits}))
         self._piecewise = all(self._plain([x]) == [b"".join(self._plain(x.split()))] for x in self.PROBES)
+        samples = ["word", "été", "слово", "語彙"]
+        self._bare = self._piecewise and self._plain(samples) == self._words(samples)
 
     def ids_ending_in(self, marks: str) -> list[int]:
         """The last ids of ``marks`` as the tokenizer encodes each alone."""
@@ -58,29 +77,43 @@ class Encoder:
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[bytes]) -> None:
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of lower-case words, encoded some at a time, which is faster than one by one."""
+        out: list[bytes] = []
+        rows = [" ".join(words[i:i + 50]) for i in range(0, len(words), 50)]
+        for e in self._of_words.encode_batch(rows, add_special_tokens=False):
+            ids = array("I", e.ids).tobytes()
+            cuts = (4 * np.flatnonzero(np.diff(e.word_ids, prepend=-1, append=-1))).tolist()
+            out += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        return out
+
+    def _learn(self, pieces: list[bytes]) -> None:
         """Remember the ids of new pieces.  A word with a full stop or comma is its word's ids and the mark's."""
-        whole: dict[str, bytes] = {}
-        parts = []
-        for piece in pieces:
-            text = (piece if b"<" in piece else piece.lower()).decode()
-            word, mark = (text[:-1], text[-1]) if text[-1] in ".," and text[:-1].isalpha() else (text, "")
-            parts.append((piece, word, mark))
-            whole[word] = b""
-        whole |= {".": b"", ",": b"", "": b""}
-        words = list(whole)
-        for start in range(0, len(words), 20_000):
-            some = words[start:start + 20_000]
-            whole.update(zip(some, self._plain(some)))
-        self._known.update((piece, whole[word] + whole[mark]) for piece, word, mark in parts)
+        special = [p for p in pieces if b"<" in p]
+        if special:  # may spell a special token, in which case matters
+            self._known.update(zip(special, self._plain([p.decode() for p in special])))
+            pieces = [p for p in pieces if b"<" not in p]
+        texts = b"\n".join(pieces).lower().decode().split("\n") if pieces else []
+        words = [t[:-1] if t[-1] in ".," and t[:-1].isalpha() else t for t in texts]
+        ids = {"": b"", ".": self._stop, ",": self._comma}
+        known = self._known.get
+        ids |= {w: found for w in set(words).difference(ids) if (found := known(w.encode()))}
+        new = list(set(words).difference(ids))
+        letters = "\n".join(new)
+        simple = self._bare and letters == letters.lower() and unicodedata.is_normalized("NFC", letters)
+        plain = [w for w in new if simple and w.isalpha()]
+        others = list(set(new).difference(plain))
+        ids.update(zip(plain, self._words(plain)))
+        ids.update(zip(others, self._plain(others)))
+        self._known.update(zip(pieces, [ids[w] if len(w) == len(t) else ids[w] + ids[t[-1]] for w, t in zip(words, texts)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._piecewise:
             return self._plain(texts)
-        split = [t.encode().split() for t in texts]
-        if len(self._known) > self._most:
-            self._known.clear()
+        split = [(raw if b"<" in raw else raw.lower()).split() for raw in map(str.encode, texts)]
+        if len(self._known) > self._most:  # frequent pieces are met, and so kept, first
+            self._known = dict(islice(self._known.items(), self._most // 2))
         if new := set().union(*split).difference(self._known):
-            self._learn(new)
+            self._learn(list(new))
         ids = self._known.__getitem__
         return [b"".join(map(ids, pieces)) for pieces in split]
