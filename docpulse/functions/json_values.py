@@ -6,21 +6,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_single_json(text: Column) -> Column:
-    """Parse text that must hold exactly one strict JSON value.
-
-    Spark's JSON parser stops after the first value and ignores what follows,
-    so the text is wrapped as ``[text,"<sha-256 of text>"]``: only a text that
-    is one complete value yields a two-element array whose second element is
-    that digest (a text cannot contain its own digest).  NaN, Infinity, single
-    quotes, leading zeros, raw control characters in strings and a byte-order
-    mark are all rejected by the parser.  Returns a VARIANT or null.
+# Strict JSON, with room for long strings and deep nesting.  Deeper values than
+# this could exhaust a task's stack.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNestingDepth": "1500",
+                "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**20)}
+
+
+def parse_json_items(text: Column) -> Column:
+    """The elements of a text that is one JSON array, or the one value it is otherwise, as VARIANTs.
+
+    Each element becomes a VARIANT of its own, so an array's size is not limited
+    by what one VARIANT can hold.  Null unless the text (trimmed) is exactly one
+    strict JSON value.  Spark's parser ignores what follows the first value, so
+    the SHA-256 of the text is added as a last element: it comes out as the last
+    only if the text before it is complete (a text cannot contain its own digest).
     """
+    is_array = text.startswith("[") & text.endswith("]") & (F.length(text) > 1)
+    inner = F.when(is_array, F.substring(text, F.lit(2), F.length(text) - 2)).otherwise(text)
+    comma = F.when(is_array & inner.rlike(r"^[ \t\r\n]*\z"), F.lit("")).otherwise(F.lit(","))
     marker = F.sha2(text, 256)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    intact = (F.try_variant_get(wrapped, "$[1]", "string") == marker) & F.try_variant_get(
-        wrapped, "$[2]", "variant").isNull()
-    return F.when(intact, F.variant_get(wrapped, "$[0]", "variant"))
+    items = F.from_json(F.concat(F.lit("["), inner, comma, F.lit('"'), marker, F.lit('"]')), "array<variant>", JSON_OPTIONS)
+    intact = F.try_variant_get(F.try_element_at(items, F.lit(-1)), "$", "string") == marker
+    return F.when(intact & (is_array | (F.size(items) == 2)), F.slice(items, F.lit(1), F.size(items) - 1))
+
+
+def parse_stored_json(text: Column) -> Column:
+    """A stored event's JSON as a VARIANT, or null."""
+    return F.from_json(text, "variant", JSON_OPTIONS)
 
 
 def variant_field(value: Column, path: str) -> Column:
@@ -30,7 +42,11 @@ def variant_field(value: Column, path: str) -> Column:
 
 def variant_text(value: Column) -> Column:
     """Text of a VARIANT: strings as they are, numbers as decimal text, JSON for the rest."""
-    return F.try_variant_get(value, "$", "string")
+    text = F.try_variant_get(value, "$", "string")
+    # whole numbers written with an exponent, such as 1e10, are held as doubles
+    whole = F.try_variant_get(value, "$", "decimal(38,0)")
+    exact = (F.schema_of_variant(value) == "DOUBLE") & (whole.cast("double") == F.try_variant_get(value, "$", "double"))
+    return F.when(text.contains("E") & exact, whole.cast("string")).otherwise(text)
 
 
 def is_object(value: Column) -> Column:

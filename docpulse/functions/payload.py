@@ -33,7 +33,7 @@ def integer_or_null(value: Column) -> Column:
     as_text = F.try_variant_get(value, "$", "string")
     return (
         F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(value, "$", "bigint"))
-        .when((kind == "STRING") & as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("bigint"))
+        .when((kind == "STRING") & as_text.rlike(r"^[+-]?[0-9]+\z"), as_text.try_cast("bigint"))
     )
 
 

@@ -73,6 +73,10 @@ class Sources:
         parts.append(f"{self.schedule.first_cutoff.isoformat()}/{self.schedule.last_cutoff.isoformat()}")
         return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 
+    def added(self) -> DataFrame:
+        """The raw rows that the runs added, from the stored table."""
+        return self.enriched().where(F.col("run_index") > 0).withColumn("event_ts", F.col("event_ts_raw"))
+
     def users(self) -> DataFrame:
         """The users table after all runs."""
         return tables.build_users(self.enriched())
@@ -138,7 +142,8 @@ def dedup_first_wins(spark: SparkSession, source_dir: str) -> DataFrame:
     from docpulse.plans.loading import first_copies
 
     s = _sources(spark, source_dir)
-    return first_copies(s.catchup.accepted, s.bronze.select("event_id"), ["path_parts", "position"]).select(
+    events = s.catchup.accepted.select("event_id", "source_file", "position")
+    return first_copies(events, s.bronze.select("event_id"), ["path_parts", "position"]).select(
         "event_id", "source_file", "position")
 
 
@@ -146,7 +151,8 @@ def ingest_file_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-file counters of the catch-up runs."""
     s = _sources(spark, source_dir)
     c = s.catchup
-    return quality.ingest_file_metrics(c.parsed, c.events, c.added)
+    offered = c.offered.select(F.col("file_path").alias("source_file"), "run_ts")
+    return quality.ingest_file_metrics(offered, c.events, s.added())
 
 
 def record_ingested_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,7 +164,7 @@ def record_ingested_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: rows added, late rows, rows without a usable time, worst lateness."""
     s = _sources(spark, source_dir)
-    return quality.late_arrival_report(s.catchup.added, s.schedule)
+    return quality.late_arrival_report(s.added(), s.schedule)
 
 
 def late_event_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,7 +176,7 @@ def late_event_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event ids delivered more than once, which copy was kept, and whether copies differ."""
     s = _sources(spark, source_dir)
-    return quality.duplicate_event_report(s.bronze, s.catchup.accepted, s.catchup.raw)
+    return quality.duplicate_event_report(s.bronze, s.catchup.accepted, s.enriched())
 
 
 # ---------------------------------------------------------------- tables
@@ -231,7 +237,7 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _sources(spark, source_dir)
     raw = s.enriched()
     return quality.table_row_counts({"raw_events": raw, "users": s.users(), "documents": s.documents(),
-                                     "events": raw})
+                                     "events": s.events()})
 
 
 def alias_usage_stats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,17 +14,13 @@ from pyspark.sql import functions as F
 def keep_first(df: DataFrame, key: str, order_cols: list[str], payload_cols: list[str]) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order_cols`` tuple.
 
-    The order must be total within a key, so every column's ``min_by`` picks
-    the same row.  One aggregate per column (rather than one over a struct of
-    all columns) lets the optimizer drop the columns a consumer never reads,
-    together with the work that produces them.
+    The order must be total within a key.  The row travels as one struct that
+    starts with its order, so each group keeps a single smallest value; callers
+    name only the columns they need.
     """
-    order = F.struct(*[F.col(c) for c in order_cols])
-    picked = df.groupBy(key).agg(
-        F.min(order).alias("_order"),
-        *[F.min_by(F.col(c), order).alias(c) for c in payload_cols],
-    )
-    return picked.select(key, *[F.col(f"_order.{c}").alias(c) for c in order_cols], *payload_cols)
+    columns = [*order_cols, *payload_cols]
+    picked = df.groupBy(key).agg(F.min(F.struct(*columns)).alias("_row"))
+    return picked.select(key, *[F.col("_row")[c].alias(c) for c in columns])
 
 
 def insert_if_absent(new_rows: DataFrame, existing_keys: DataFrame, key: str) -> DataFrame:

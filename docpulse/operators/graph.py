@@ -73,20 +73,24 @@ def connected_components(edges: DataFrame, seeds: DataFrame | None = None) -> Da
     return join_spread(groups, names, "into").select("node", "component")
 
 
-def reachable(edges: DataFrame, source: str, max_rounds: int = 100000) -> DataFrame:
-    """(node, hops): nodes reachable from ``source`` along directed edges, by breadth-first search."""
+def reachable(edges: DataFrame, source: str, most_hops: int | None = None) -> DataFrame:
+    """(node, hops): nodes reachable from ``source`` along directed edges, by breadth-first search.
+
+    ``most_hops`` limits the search to that distance; by default it goes on until no node is new.
+    """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    visited = spark.createDataFrame([(source, 0)], "node string, hops bigint")
-    frontier = visited
-    for hop in range(1, max_rounds + 1):
+    frontier = spark.createDataFrame([(source, 0)], "node string, hops bigint")
+    visited, hop = frontier, 0
+    while most_hops is None or hop < most_hops:
+        hop += 1
         step = frontier.join(e.withColumnRenamed("src", "node"), "node").select(F.col("dst").alias("node")).distinct()
         new = step.join(visited.select("node"), "node", "left_anti").withColumn("hops", F.lit(hop).cast("bigint"))
         new = new.checkpoint()
         if new.isEmpty():
             break
-        visited = visited.unionByName(new).checkpoint()
+        visited = visited.unionByName(new)  # each hop is stored once, as its own part
         frontier = new
     return visited
 
@@ -121,5 +125,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
         rank = new.drop("_old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
-            break
-    return rank.select("node", "rank")
+            return rank.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']:g} after {max_rounds} rounds")

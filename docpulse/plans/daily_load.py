@@ -25,9 +25,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docpulse.operators.dedup import insert_if_absent
 from docpulse.plans import tables
 from docpulse.plans.loading import RAW_COLUMNS, as_raw_rows, file_events, first_copies, new_files, parse_files
+from docpulse.plans.quality import check_foreign_keys, ingest_file_metrics
 from docpulse.plans.schedule import LoadSchedule
+from docpulse.session import prepare
+from docpulse.sources.landing import list_landing_folder, read_bodies
 from docpulse.sources.store import TableStore
 
 OnWrite = Callable[[str], None]
@@ -65,9 +69,11 @@ def seed(store: TableStore, bronze: DataFrame, checkpoint: DataFrame) -> None:
 
 def raw_load(store: TableStore, files: DataFrame, run_ts: datetime, batch: int,
              on_write: OnWrite | None = None, recorded: DataFrame | None = None,
-             only_landed_before_cutoff: bool = True) -> DataFrame:
-    """Stage 1: write the run's new raw rows; returns the paths it read.
+             only_landed_before_cutoff: bool = True, folder: str | None = None) -> DataFrame:
+    """Stage 1: write the run's new raw rows and per-file counts; returns the paths it read.
 
+    ``files`` without a ``body`` column name files of ``folder``, and only the new
+    ones are opened.
     ``recorded`` replaces the stored checkpoint (for a replay after a lost one).
     A file stream hands over exactly the files available at the trigger, so
     it turns off ``only_landed_before_cutoff``.
@@ -77,10 +83,11 @@ def raw_load(store: TableStore, files: DataFrame, run_ts: datetime, batch: int,
         recorded = store.read_upto("ingested_files", earlier)
     before = run_ts if only_landed_before_cutoff else None
     offered = new_files(files, recorded, before=before).withColumn("run_index", F.lit(batch))
-    parsed = parse_files(offered, ["run_index"])
-    events = file_events(parsed, ["run_index"])
-    accepted = events.where(F.col("reject_reason").isNull()).drop("reject_reason").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    paths = offered.select("file_path")
+    if "body" not in offered.columns:
+        offered = read_bodies(offered, folder)
+    events = file_events(parse_files(offered, ["run_index"]), ["run_index"]).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = events.where(F.col("reject_reason").isNull()).drop("reject_reason")
     # only stored ids that occur among today's candidates matter: semi-joining the
     # history with the day's distinct ids lets the day's side be broadcast, so the
     # history is scanned (id column only) but never shuffled
@@ -89,18 +96,24 @@ def raw_load(store: TableStore, files: DataFrame, run_ts: datetime, batch: int,
     added = as_raw_rows(first_copies(accepted, seen_ids, ["run_index", "path_parts", "position"]))
     try:
         store.write(added.select(*RAW_COLUMNS, "position"), "raw_events", batch)
+        new_rows = store.read_batches("raw_events", [batch])
+        counts = ingest_file_metrics(
+            paths.select(F.col("file_path").alias("source_file"), F.lit(run_ts).cast("timestamp_ntz").alias("run_ts")),
+            events, new_rows)
+        store.write(counts, "file_counts", batch)
     finally:
-        accepted.unpersist()
+        events.unpersist()
     _notify(on_write, "raw_events")
-    return offered.select("file_path")
+    return paths
 
 
 def transform(store: TableStore, batch: int, on_write: OnWrite | None = None) -> None:
     """Stage 2: refresh users and documents and append fact rows from raw rows alone.
 
     The three table writes are independent Spark jobs and are submitted
-    together; each reports its completion to ``on_write``, and a failure of
-    any of them fails the stage (a retry rewrites all three).
+    together; a failure of any of them fails the stage (a retry rewrites all
+    three).  With ``on_write`` they run one after another, so that it can stop the
+    run after any of them.
     """
     raw_batches = [b for b in store.batches("raw_events") if b <= batch]
     raw_all = store.read_batches("raw_events", raw_batches).withColumnRenamed("batch", "run_index")
@@ -140,7 +153,11 @@ def transform(store: TableStore, batch: int, on_write: OnWrite | None = None) ->
         store.write(tables.build_events(pending, start_pk=start), "events", batch)
         _notify(on_write, "events")
 
-    _together(users, documents, events)
+    if on_write is None:
+        _together(users, documents, events)
+    else:
+        for step in (users, documents, events):
+            step()
 
 
 def _together(*steps: Callable[[], None]) -> None:
@@ -152,9 +169,23 @@ def _together(*steps: Callable[[], None]) -> None:
         raise errors[0]
 
 
+class OrphanedReferences(RuntimeError):
+    """A load would store references to users or documents that do not exist."""
+
+
+def check_keys(store: TableStore, batch: int, orphans: str) -> None:
+    """Check the run's new fact rows and all documents against users and documents."""
+    users, documents = (store.snapshot(name, batch)[1] for name in ("users", "documents"))
+    found = check_foreign_keys(users, documents, store.read_batches("events", [batch]))
+    store.write(found, "orphans", batch)
+    if orphans == "fail" and (first := store.read_batches("orphans", [batch]).first()):
+        raise OrphanedReferences(f"{first['kind']} {first['missing_id']}")
+
+
 def record(store: TableStore, paths: DataFrame, run_ts: datetime, batch: int,
            on_write: OnWrite | None = None) -> None:
-    """Stage 3: record the paths read by the run; this write commits it."""
+    """Stage 3: record the paths read by the run, each once in all runs; this write commits it."""
+    paths = insert_if_absent(paths, store.read_upto("ingested_files", batch - 1), "file_path")
     store.write(paths.select("file_path", F.lit(run_ts).cast("timestamp_ntz").alias("recorded_ts")),
                 "ingested_files", batch)
     _notify(on_write, "ingested_files")
@@ -162,16 +193,22 @@ def record(store: TableStore, paths: DataFrame, run_ts: datetime, batch: int,
 
 def daily_load(store: TableStore, files: DataFrame, run_ts: datetime, on_write: OnWrite | None = None,
                batch: int | None = None, recorded: DataFrame | None = None,
-               only_landed_before_cutoff: bool = True) -> RunResult:
-    """One complete run: raw load, transform, checkpoint.
+               only_landed_before_cutoff: bool = True, folder: str | None = None,
+               orphans: str = "report") -> RunResult:
+    """One complete run: raw load, transform, foreign-key check, checkpoint.
+
+    References to missing users or documents are stored as the run's ``orphans``;
+    with ``orphans="fail"`` they raise ``OrphanedReferences`` before the run is
+    committed, which leaves all tables as they were.
 
     The batch id is the next after the last committed run, so a run that
     stopped before committing is simply performed again.
     """
     b = store.last_committed() + 1 if batch is None else batch
     paths = raw_load(store, files, run_ts, b, on_write, recorded=recorded,
-                     only_landed_before_cutoff=only_landed_before_cutoff)
+                     only_landed_before_cutoff=only_landed_before_cutoff, folder=folder)
     transform(store, b, on_write)
+    check_keys(store, b, orphans)
     record(store, paths, run_ts, b, on_write)
     return RunResult(b, run_ts)
 
@@ -188,8 +225,25 @@ def run_schedule(store: TableStore, files: DataFrame, schedule: LoadSchedule,
     return results
 
 
-def open_store(spark: SparkSession, root: str, bronze: DataFrame, checkpoint: DataFrame) -> TableStore:
-    """A table store at ``root``, seeded with the earlier loads' state if new."""
+def load_folder(spark: SparkSession, folder: str, store_root: str, run_ts: datetime,
+                orphans: str = "report") -> RunResult:
+    """Load what is new in a landing folder into the tables at ``store_root``, as of ``run_ts``.
+
+    All state is in the store, so a call goes on where the last one ended: files that
+    it recorded are not opened again.  A new store starts empty.
+    """
+    prepare(spark)
+    store = open_store(spark, store_root)
+    return daily_load(store, list_landing_folder(spark, folder), run_ts, folder=folder, orphans=orphans)
+
+
+def open_store(spark: SparkSession, root: str, bronze: DataFrame | None = None,
+               checkpoint: DataFrame | None = None) -> TableStore:
+    """A table store at ``root``, seeded with the earlier loads' state, if any, when it is new."""
     store = TableStore(spark, root)
+    if bronze is None:
+        bronze = spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    if checkpoint is None:
+        checkpoint = spark.createDataFrame([], "file_path string, recorded_ts timestamp_ntz")
     seed(store, bronze, checkpoint)
     return store

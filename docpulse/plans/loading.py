@@ -40,7 +40,9 @@ def new_files(files: DataFrame, checkpoint_paths: DataFrame, before=None) -> Dat
     offered = files.where(is_event_file(F.col("file_path")))
     if before is not None:
         offered = offered.where(F.col("landed_ts") < F.lit(before).cast("timestamp_ntz"))
-    return insert_if_absent(offered, checkpoint_paths.select("file_path").distinct(), "file_path")
+    # compare paths alone, so that no file's bytes take part in the comparison
+    new = insert_if_absent(offered.select("file_path"), checkpoint_paths.select("file_path").distinct(), "file_path")
+    return offered.join(new, "file_path", "left_semi")
 
 
 def parse_files(files: DataFrame, keep: list[str]) -> DataFrame:

@@ -7,26 +7,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docpulse.functions.json_values import parse_stored_json
+from docpulse.functions.times import micros_between
 from docpulse.operators.normalize import FIELD_ALIASES, REASON_MISSING_ID, REASON_MISSING_TYPE, alias_supplier
 from docpulse.plans.schedule import LoadSchedule
 from docpulse.plans.tables import parse_event_ts, timed, with_payload
 
 
-def ingest_file_metrics(parsed: DataFrame, events: DataFrame, added: DataFrame) -> DataFrame:
+def ingest_file_metrics(offered: DataFrame, events: DataFrame, added: DataFrame) -> DataFrame:
     """Per file read: events read, accepted, inserted, and skipped for missing id or type.
 
-    ``accepted`` counts events that passed validation, duplicates included;
+    ``offered`` has a row per file (``source_file``, ``run_ts``).  ``accepted`` counts events that passed validation, duplicates included;
     ``inserted`` counts rows the file really added.  Files with no events
     show zeros.
     """
     per_file = events.groupBy("source_file").agg(
+        F.count("*").alias("events_read"),
         F.count_if(F.col("reject_reason") == REASON_MISSING_ID).alias("skipped_missing_id"),
         F.count_if(F.col("reject_reason") == REASON_MISSING_TYPE).alias("skipped_missing_type"),
     )
     inserted = added.groupBy("source_file").agg(F.count("*").alias("inserted"))
-    out = parsed.select("source_file", "run_ts", F.col("events").alias("events_read")).join(
+    out = offered.select("source_file", "run_ts").join(
         per_file, "source_file", "left").join(inserted, "source_file", "left").fillna(
-        0, ["skipped_missing_id", "skipped_missing_type", "inserted"])
+        0, ["events_read", "skipped_missing_id", "skipped_missing_type", "inserted"])
     return out.select(
         "source_file", "run_ts", "events_read",
         (F.col("events_read") - F.col("skipped_missing_id") - F.col("skipped_missing_type")).alias("accepted"),
@@ -61,7 +64,7 @@ def late_arrival_report(added: DataFrame, schedule: LoadSchedule, late_after_hou
         F.col("inserted").cast("bigint").alias("inserted"),
         F.col("late_events").cast("bigint").alias("late_events"),
         F.col("unparsed").cast("bigint").alias("unparsed"),
-        F.timestamp_diff("HOUR", F.col("_earliest_late"), F.col("run_ts")).alias("max_lateness_hours"),
+        F.floor(micros_between(F.col("_earliest_late"), F.col("run_ts")) / F.lit(3_600_000_000)).alias("max_lateness_hours"),
     ).orderBy("run_ts")
 
 
@@ -94,8 +97,8 @@ def canonical_json(text_or_variant) -> F.Column:
 def duplicate_event_report(bronze: DataFrame, accepted: DataFrame, raw: DataFrame) -> DataFrame:
     """Event ids delivered more than once: occurrences, kept copy's file, and
     whether the copies differ as parsed JSON."""
-    stored = bronze.select("event_id", canonical_json(F.try_parse_json("raw_json")).alias("body"))
-    fresh = accepted.select("event_id", canonical_json(F.try_parse_json("raw_json")).alias("body"))
+    stored = bronze.select("event_id", canonical_json(parse_stored_json(F.col("raw_json"))).alias("body"))
+    fresh = accepted.select("event_id", canonical_json(parse_stored_json(F.col("raw_json"))).alias("body"))
     occ = stored.unionByName(fresh).groupBy("event_id").agg(
         F.count("*").alias("occurrences"),
         (F.count_distinct(F.sha2("body", 256)) > 1).alias("differing_copies"),
@@ -106,7 +109,7 @@ def duplicate_event_report(bronze: DataFrame, accepted: DataFrame, raw: DataFram
 
 def alias_usage_stats(raw: DataFrame) -> DataFrame:
     """How often each alias supplied its field, 'none' when no alias was truthy."""
-    event = F.try_parse_json(F.col("raw_json"))
+    event = parse_stored_json(F.col("raw_json"))
     pairs = F.array(*[F.struct(F.lit(field).alias("field"), alias_supplier(event, aliases).alias("alias"))
                       for field, aliases in FIELD_ALIASES.items()])
     return raw.select(F.explode(pairs).alias("p")).groupBy("p.field", "p.alias").agg(

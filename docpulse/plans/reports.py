@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docpulse.functions.times import weekday_name, whole_seconds_between
@@ -141,22 +141,26 @@ def heavy_sharers_without_edits(events: DataFrame, min_shares: int = 5) -> DataF
 def rolling_active_users(events: DataFrame) -> DataFrame:
     """Per day with activity: distinct users that day, in the last 7 and last 30 days.
 
-    Each distinct (user, day) pair is spread to the 30 days whose window it
-    falls in; per (target day, user) the smallest distance decides the
-    windows.  Both steps are aggregations with map-side combining.
+    An active day makes its user count for as many days as the window is long,
+    or until the user's next active day, which then takes over.  So each user-day
+    adds one where its span begins and takes one away where it ends, and the
+    windows are running sums over one small row per day.
     """
     pairs = active_user_days(events).distinct()
-    days = pairs.select("event_date").distinct()
-    spread = pairs.select(
-        "user_id", F.explode(F.sequence(F.lit(0), F.lit(29))).alias("lag"), "event_date"
-    ).select("user_id", "lag", F.date_add(F.col("event_date"), F.col("lag")).alias("target"))
-    per_user = spread.groupBy("target", "user_id").agg(F.min("lag").alias("lag"))
-    per_day = per_user.groupBy("target").agg(
-        F.count_if(F.col("lag") == 0).alias("dau"),
-        F.count_if(F.col("lag") < 7).alias("wau"),
-        F.count("*").alias("mau"),
-    ).withColumnRenamed("target", "event_date")
-    return per_day.join(days, "event_date", "left_semi").orderBy("event_date")
+    following = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
+    spans = pairs.withColumn("next", following)
+
+    def steps(days: int) -> Column:
+        end = F.least(F.date_add("event_date", days), F.col("next"))  # least ignores a missing next day
+        return F.array(F.struct(F.col("event_date").alias("day"), F.lit(1).alias("step")),
+                       F.struct(end.alias("day"), F.lit(-1).alias("step")))
+
+    windows = {"dau": 1, "wau": 7, "mau": 30}
+    each = [spans.select(F.inline(steps(days))).groupBy("day").agg(F.sum("step").alias(name)) for name, days in windows.items()]
+    changes = each[0].join(each[1], "day", "full").join(each[2], "day", "full").fillna(0)
+    so_far = Window.orderBy("day")  # one row per day
+    sums = changes.select(F.col("day").alias("event_date"), *(F.sum(n).over(so_far).alias(n) for n in windows))
+    return sums.where(F.col("dau") > 0).orderBy("event_date")
 
 
 def new_users_per_day(users: DataFrame) -> DataFrame:
@@ -206,7 +210,7 @@ def document_activity_summary(events: DataFrame) -> DataFrame:
         F.count_if(F.col("event_type") == COMMENT).alias("comments"),
         F.count_if(F.col("event_type") == SHARE).alias("shares"),
         F.count_distinct(F.when(is_edit, F.col("user_id"))).alias("editors"),
-        F.sum(F.when(is_edit, F.col("edit_chars_delta"))).alias("chars_delta_total"),
+        F.try_sum(F.when(is_edit, F.col("edit_chars_delta"))).alias("chars_delta_total"),
         F.max("event_ts").alias("last_event_ts"),
     )
 
@@ -242,14 +246,14 @@ def session_length_distribution_by_weekday(session_rows: DataFrame) -> DataFrame
 
 
 def approx_daily_active_users(events: DataFrame, as_of: date | str | None = None, days: int = 30,
-                              rsd: float = 0.01) -> DataFrame:
+                              rsd: float = 0.02) -> DataFrame:
     """Daily active users by HyperLogLog++ (relative standard deviation ``rsd``)."""
     active = active_user_days(events).where(F.col("event_date") >= F.date_sub(_as_date(as_of), days - 1))
     return active.groupBy("event_date").agg(F.approx_count_distinct("user_id", rsd).alias("dau")).orderBy(
         "event_date")
 
 
-def approx_distinct_documents_shared(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_documents_shared(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per sharing user: exact share events and a HyperLogLog++ distinct-document estimate."""
     shares = events.where((F.col("event_type") == SHARE) & F.col("user_id").isNotNull()
                           & F.col("document_id").isNotNull())

@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docpulse.functions.times import micros_between
+
 
 @dataclass(frozen=True)
 class LoadSchedule:
@@ -63,7 +65,7 @@ class LoadSchedule:
     def run_index(self, landed: Column) -> Column:
         """1-based index of the run that first sees a file landed at ``landed``."""
         first = F.lit(self.first_cutoff).cast("timestamp_ntz")
-        diff = F.timestamp_diff("MICROSECOND", first, landed)
+        diff = micros_between(first, landed)
         return F.when(landed < first, F.lit(1)).otherwise(F.floor(diff / F.lit(self._micros())) + 2).cast("int")
 
     def cutoff_of(self, index: Column) -> Column:

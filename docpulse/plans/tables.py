@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docpulse.functions.json_values import parse_stored_json
 from docpulse.functions.payload import payload_fields
 from docpulse.functions.times import parse_event_ts, weekday_name
 from docpulse.operators.numbering import prefix_sums
@@ -20,10 +21,6 @@ EVENTS_COLUMNS = ["event_pk", "event_id", "event_type", "event_ts", "event_ts_ra
                   "raw_json"]
 
 
-def parsed_json(raw_json: Column) -> Column:
-    return F.try_parse_json(raw_json)
-
-
 def with_event_time(raw: DataFrame) -> DataFrame:
     """Add event_ts_raw (the stored text), event_ts, event_date and day_of_week."""
     ts = parse_event_ts(F.col("event_ts"))
@@ -37,7 +34,7 @@ def with_event_time(raw: DataFrame) -> DataFrame:
 
 def with_payload(raw: DataFrame) -> DataFrame:
     """Add title, owner_user_id, comment_text, shared_with_user_id, edit_chars_delta."""
-    fields = payload_fields(parsed_json(F.col("raw_json")))
+    fields = payload_fields(parse_stored_json(F.col("raw_json")))
     return raw.select("*", *[c.alias(n) for n, c in fields.items()])
 
 

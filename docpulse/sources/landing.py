@@ -11,48 +11,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docpulse.functions.json_values import is_object, parse_single_json
+from docpulse.functions.json_values import is_object, parse_json_items
 from docpulse.functions.strings import strip_space
 from docpulse.functions.times import utc_wall_time
 from docpulse.session import prepare
 
 EVENT_FILE_SUFFIX = ".json"
 
+#: Bytes that one VARIANT can hold.
+LARGEST_OBJECT = 128 << 20
+
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
 STATUS_INVALID = "invalid_json"
 STATUS_NOT_OBJECT = "not_object"
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List every file under ``folder`` (recursively) with its bytes.
+def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` and ``landed_ts`` of every file under ``folder``, at any depth and with any name.
 
-    ``landed_ts`` is the file's modification time as UTC wall time.  Spark's file listing skips
-    names starting with '_' or '.', so such files are not seen by this reader.
+    Spark's own listing hides names that start with '_' or '.', so this one goes
+    through Arrow's file systems.  ``landed_ts`` is the modification time in UTC.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
-            F.col("path").alias("file_path"),
-            utc_wall_time(F.col("modificationTime")).alias("landed_ts"),
-            F.col("content").alias("body"),
-        )
-    )
+    from pyarrow import fs
+
+    files, root = fs.FileSystem.from_uri(folder)
+    found = files.get_file_info(fs.FileSelector(root, recursive=True))
+    rows = [(f.path, f.mtime_ns // 1000) for f in found if f.type == fs.FileType.File]
+    listed = spark.createDataFrame(rows, "file_path string, micros bigint")
+    return listed.select("file_path", utc_wall_time(F.timestamp_micros("micros")).alias("landed_ts"))
+
+
+def read_bodies(files: DataFrame, folder: str) -> DataFrame:
+    """``files`` of a landing folder with their bytes as ``body``, read where Spark runs the tasks."""
+
+    def read(batches):
+        import pyarrow as pa
+        from pyarrow import fs
+
+        source, _ = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for start in range(batch.num_rows):
+                row = batch.slice(start, 1)
+                with source.open_input_file(row.column("file_path")[0].as_py()) as f:
+                    yield row.append_column("body", pa.array([f.read()], pa.binary()))
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema.fields)
+    return spread(files, "file_path").mapInArrow(read, f"{kinds}, body binary")
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` with ``file_path``, ``landed_ts`` and ``body``."""
+    return read_bodies(list_landing_folder(spark, folder), folder)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition rows by ``keys`` when the input has fewer partitions than cores.
+    """Deal rows out by ``keys`` before parsing, which costs far more than moving them.
 
-    A small landing table stored as one row group is read by a single task;
-    spreading it lets every core parse files.  Inputs that already have enough
-    partitions (any large table) are left as they are, so no shuffle is added.
+    Landed files often lie in few, unequal storage blocks; without this, as few
+    tasks would parse them all.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    return df.repartition(*keys)
 
 
 def is_event_file(path: Column) -> Column:
@@ -75,35 +94,28 @@ def scan_event_files(files: DataFrame) -> DataFrame:
 def parse_payloads(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Parse each text as one JSON value and classify it.
 
-    Adds ``status`` ('ok', 'empty', 'invalid_json', 'not_object'), ``value``
-    (the parsed VARIANT when usable, else null), ``is_array`` and ``events`` (the number
-    of event objects it holds).  A text that parsed as one value is an object
-    or an array exactly when it starts with '{' or '[', which avoids walking
-    the whole value to learn its type.
+    Adds ``status`` ('ok', 'empty', 'invalid_json', 'not_object'), ``items``
+    (the elements of an array, or the one object, when usable, else null) and
+    ``events`` (the number of event objects among them).  A text that parsed as
+    one value is an object or an array exactly when it starts with '{' or '['.
     """
     prepare(texts.sparkSession)
     stripped = texts.withColumn("_stripped", strip_space(F.col(text_col)))
-    parsed = stripped.withColumn("_value", parse_single_json(F.col("_stripped"))).withColumn(
+    parsed = stripped.withColumn("_items", parse_json_items(F.col("_stripped"))).withColumn(
         "_first", F.substring(F.col("_stripped"), 1, 1))
+    # a valid object can only be refused for its size; losing it silently would be worse than stopping
+    too_large = F.col("_items").isNull() & (F.col("_first") == "{") & (F.octet_length("_stripped") > LARGEST_OBJECT)
     status = (
         F.when(F.col("_stripped") == "", F.lit(STATUS_EMPTY))
-        .when(F.col("_value").isNull(), F.lit(STATUS_INVALID))
+        .when(too_large, F.raise_error(F.lit("an event object of over 128 MiB cannot be read")).cast("string"))
+        .when(F.col("_items").isNull(), F.lit(STATUS_INVALID))
         .when(F.col("_first").isin("{", "["), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_NOT_OBJECT))
     )
-    usable = parsed.select(
-        *[c for c in texts.columns],
-        status.alias("status"),
-        F.when(F.col("_first").isin("{", "["), F.col("_value")).alias("value"),
-        (F.col("_first") == "[").alias("is_array"),
-    )
-    elements = F.try_variant_get(F.col("value"), "$", "array<variant>")
-    events = (
-        F.when(F.col("value").isNull(), F.lit(0))
-        .when(~F.col("is_array"), F.lit(1))
-        .otherwise(F.size(F.filter(elements, lambda e: is_object(e))))
-    ).cast("bigint")
-    return usable.withColumn("events", events)
+    usable = parsed.select(*texts.columns, status.alias("status"),
+                           F.when(F.col("_first").isin("{", "["), F.col("_items")).alias("items"))
+    events = F.coalesce(F.size(F.filter("items", lambda e: is_object(e))), F.lit(0)).cast("bigint")
+    return usable.withColumn("events", F.when(F.col("items").isNull(), F.lit(0)).otherwise(events).cast("bigint"))
 
 
 def classify_event_files(files: DataFrame) -> DataFrame:
@@ -118,13 +130,8 @@ def explode_events(parsed: DataFrame, keep: list[str]) -> DataFrame:
     element, at its 0-based index (other elements are skipped but keep their
     place).  ``keep`` columns are carried along; the event is ``event``.
     """
-    as_array = (
-        F.when(F.col("value").isNull(), F.lit(None))
-        .when(F.col("is_array"), F.try_variant_get(F.col("value"), "$", "array<variant>"))
-        .otherwise(F.array(F.col("value")))
-    )
     return (
-        parsed.select(*keep, F.posexplode(as_array).alias("position", "event"))
+        parsed.select(*keep, F.posexplode("items").alias("position", "event"))
         .where(is_object(F.col("event")))
         .withColumn("position", F.col("position").cast("bigint"))
     )

@@ -13,7 +13,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="docpulse-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app_name="docpulse-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docpulse-test-ckpt-"))
