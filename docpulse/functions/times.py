@@ -48,7 +48,7 @@ def utc_wall_time(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
-def _micros(ts: Column) -> Column:
+def epoch_micros(ts: Column) -> Column:
     """Microseconds from 1970 to a TIMESTAMP_NTZ, from its fields and so in no time zone."""
     seconds = F.unix_date(F.to_date(ts)) * F.lit(86_400) + F.hour(ts) * 3_600 + F.minute(ts) * 60
     return seconds.cast("bigint") * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
@@ -56,12 +56,12 @@ def _micros(ts: Column) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Exact microseconds from one TIMESTAMP_NTZ to another, whatever the session time zone."""
-    return _micros(end) - _micros(start)
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def hour_start(ts: Column) -> Column:
     """A TIMESTAMP_NTZ truncated to its hour, computed without the session time zone."""
-    hours = F.floor(_micros(ts) / F.lit(3_600_000_000))
+    hours = F.floor(epoch_micros(ts) / F.lit(3_600_000_000))
     return F.timestamp_add("HOUR", hours, _epoch())
 
 

@@ -378,6 +378,26 @@ def sample_events_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sample_events_by_type(_sources(spark, source_dir).report_events())
 
 
+def session_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """App sessions split at 30 minutes without an event."""
+    return reports.session_gap_report(_sources(spark, source_dir).report_events())
+
+
+def share_follow_ups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per share, when its recipient was next active on the document."""
+    return reports.share_follow_ups(_sources(spark, source_dir).report_events())
+
+
+def weekly_user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the users first seen in a week, how many are active in each later week."""
+    return reports.weekly_user_retention(_sources(spark, source_dir).report_events())
+
+
+def payload_field_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every JSON field of the raw events by event type and value type, to find fields worth a column."""
+    from docpulse.plans.inventory import payload_field_inventory as inventory
+
+    return inventory(_sources(spark, source_dir).enriched())
 
 
 # ---------------------------------------------------------------- maintained tables
@@ -430,6 +450,24 @@ def staged_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.table("events").select(*tables.EVENTS_COLUMNS)
 
 
+def load_duration_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every scheduled load in order: what it read and how long each stage took."""
+    from docpulse.plans.daily_load import timed_schedule
+
+    s = _sources(spark, source_dir)
+    return timed_schedule(_store(s, "timed"), s.files, s.schedule)
+
+
+def orphan_owner_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every scheduled load with its key check; documents whose owner was unknown, and when the owner turned up."""
+    from docpulse.plans.daily_load import run_schedule
+
+    s = _sources(spark, source_dir)
+    store = _store(s, "orphan-owners")
+    run_schedule(store, s.files, s.schedule)
+    return quality.orphan_owner_log(store.table("documents"), store.read_upto("events", store.last_committed()), s.schedule)
+
+
 class StopAfterWrite(RuntimeError):
     """Raised to stop a load right after a given table write."""
 
@@ -504,6 +542,14 @@ def quarantine_bad_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine(read_table(spark, source_dir, "event_stream"))
 
 
+def producer_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per producer of topic messages: messages, retries and the longest delay until a retry."""
+    from docpulse.plans.topic_tables import producer_retry_report as report
+
+    prepare(spark)
+    return report(read_table(spark, source_dir, "event_stream"), read_table(spark, source_dir, "stream_origins"))
+
+
 def topic_events_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The topic's flattened fact table, built from the streamed raw topic table."""
     from docpulse.plans.topic_tables import topic_fact

@@ -19,6 +19,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from time import perf_counter
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -225,6 +226,26 @@ def run_schedule(store: TableStore, files: DataFrame, schedule: LoadSchedule,
     return results
 
 
+def timed_schedule(store: TableStore, files: DataFrame, schedule: LoadSchedule) -> DataFrame:
+    """Perform every run of the schedule stage by stage; per run, the files and events it read and each stage's seconds."""
+    times = []
+    for batch, cut in enumerate(schedule.cutoffs(), start=1):
+        marks = [perf_counter()]
+        paths = raw_load(store, files, cut, batch)
+        marks.append(perf_counter())
+        transform(store, batch)
+        marks.append(perf_counter())
+        record(store, paths, cut, batch)
+        marks.append(perf_counter())
+        times.append((batch, cut, *(b - a for a, b in zip(marks, marks[1:]))))
+    runs = store.spark.createDataFrame(
+        times, "batch int, run_ts timestamp_ntz, raw_load_seconds double, transform_seconds double, checkpoint_seconds double")
+    read = store.read_batches("file_counts", [t[0] for t in times]).groupBy("batch").agg(
+        F.count("*").alias("files_read"), F.sum("events_read").alias("events_parsed"))
+    return runs.join(read, "batch", "left").fillna(0, ["files_read", "events_parsed"]).select(
+        "run_ts", "files_read", "events_parsed", "raw_load_seconds", "transform_seconds", "checkpoint_seconds")
+
+
 def load_folder(spark: SparkSession, folder: str, store_root: str, run_ts: datetime,
                 orphans: str = "report") -> RunResult:
     """Load what is new in a landing folder into the tables at ``store_root``, as of ``run_ts``.

@@ -160,3 +160,17 @@ def reject_missing_required(events: DataFrame) -> DataFrame:
     return events.where(F.col("reject_reason").isNotNull()).select(
         "source_file", "position", F.col("reject_reason").alias("reason"))
 
+
+def orphan_owner_log(documents: DataFrame, events: DataFrame, schedule: LoadSchedule) -> DataFrame:
+    """Documents whose owner was not a known user when a load added them, and the load that made the owner known.
+
+    ``events`` has the number of the load that stored each row as ``batch``.
+    """
+    added = events.where(F.col("document_id").isNotNull()).groupBy("document_id").agg(F.min("batch").alias("reported"))
+    known = events.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("owner_user_id")).agg(
+        F.min("batch").alias("resolved"))
+    owned = documents.where(F.col("owner_user_id").isNotNull()).select("document_id", "owner_user_id")
+    late = owned.join(added, "document_id").join(known, "owner_user_id", "left").where(
+        F.col("resolved").isNull() | (F.col("resolved") > F.col("reported")))
+    return late.select("document_id", "owner_user_id", schedule.cutoff_of(F.col("reported")).alias("reported_run"),
+                       schedule.cutoff_of(F.col("resolved")).alias("resolved_run"))

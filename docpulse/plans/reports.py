@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docpulse.functions.times import weekday_name, whole_seconds_between
+from docpulse.functions.times import epoch_micros, hour_start, weekday_name, whole_seconds_between
 
 EDIT = "document_edit"
 SHARE = "document_shared"
@@ -295,3 +295,63 @@ def sample_events_by_type(events: DataFrame, fraction: float = 0.01, seed: int =
          / F.lit(float(1 << 53)))
     return events.where(u < F.lit(fraction)).select("event_id", "event_type", "event_ts", "user_id",
                                                    "document_id", "session_id")
+
+
+def session_gap_report(events: DataFrame) -> DataFrame:
+    """App sessions cut wherever 30 minutes or more pass without an event, to check the app's session ids.
+
+    Events of one session in the same clock half-hour are always less than 30
+    minutes apart, so they are first combined into one row; only these rows, few
+    even for a session with very many events, are put in order to find the gaps.
+    """
+    rows = events.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull() & F.col("event_ts").isNotNull())
+    halves = rows.groupBy("user_id", "session_id", hour_start(F.col("event_ts")).alias("hour"),
+                          (F.minute("event_ts") >= 30).alias("second_half")).agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count("*").alias("events"))
+    in_order = Window.partitionBy("user_id", "session_id").orderBy("first")
+    gap = epoch_micros(F.col("first")) - epoch_micros(F.lag("last").over(in_order))
+    starts = halves.withColumn("starts", F.coalesce(gap >= 30 * 60 * 1_000_000, F.lit(True)).cast("bigint"))
+    parts = starts.withColumn("part", F.sum("starts").over(in_order)).groupBy("user_id", "session_id", "part").agg(
+        F.min("first").alias("part_start"), F.max("last").alias("part_end"), F.sum("events").alias("events"))
+    return parts.select("user_id", "session_id", "part", "part_start", "part_end",
+                        whole_seconds_between(F.col("part_start"), F.col("part_end")).alias("duration_seconds"), "events")
+
+
+def share_follow_ups(events: DataFrame) -> DataFrame:
+    """For every share, when its recipient was next active on the document, if ever.
+
+    The next activity is looked up among the recipient's events on the document in
+    the same hour, and else is the first one of the next hour that has any.  So a
+    busy recipient's events are ordered hour by hour, never all in one task.
+    """
+    timed = events.where(F.col("document_id").isNotNull() & F.col("event_ts").isNotNull())
+    shares = timed.where((F.col("event_type") == SHARE) & F.col("shared_with_user_id").isNotNull()).select(
+        "document_id", F.col("shared_with_user_id").alias("user_id"), "event_ts", "event_id")
+    met = shares.select("document_id", "user_id").distinct()
+    activity = timed.select("document_id", "user_id", "event_ts").join(met, ["document_id", "user_id"], "left_semi").distinct()
+    both = shares.withColumn("active_ts", F.lit(None).cast("timestamp_ntz")).unionByName(
+        activity.withColumn("active_ts", F.col("event_ts")), allowMissingColumns=True).withColumn(
+        "hour", hour_start(F.col("event_ts"))).withColumn("at", epoch_micros(F.col("event_ts")))
+    hour = ["document_id", "user_id", "hour"]
+    after = Window.partitionBy(*hour).orderBy("at").rangeBetween(1, Window.unboundedFollowing)
+    found = both.withColumn("same_hour", F.min("active_ts").over(after)).where(F.col("event_id").isNotNull())
+    later_hours = Window.partitionBy("document_id", "user_id").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    hours = both.groupBy(*hour).agg(F.min("active_ts").alias("active_ts")).select(
+        *hour, F.min("active_ts").over(later_hours).alias("later"))
+    return found.join(hours, hour).select(
+        "event_id", "document_id", F.col("user_id").alias("shared_with_user_id"), F.col("event_ts").alias("shared_ts"),
+        F.coalesce("same_hour", "later").alias("first_activity_ts")).withColumn(
+        "delay_seconds", whole_seconds_between(F.col("shared_ts"), F.col("first_activity_ts")))
+
+
+def weekly_user_retention(events: DataFrame) -> DataFrame:
+    """Per week of first activity (from Monday, UTC) and later week: how many of its users are active in that week."""
+    day = F.col("event_date")
+    weeks = active_user_days(events).select("user_id", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("user_id"))  # one row per user and week
+    active = weeks.withColumn("cohort_week", first).groupBy("cohort_week", "week").agg(F.count("*").alias("active_users"))
+    in_first_week = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_users")))
+    return active.select(
+        "cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("bigint").alias("week_number"),
+        in_first_week.over(Window.partitionBy("cohort_week")).alias("cohort_users"), "active_users").orderBy(
+        "cohort_week", "week_number")
