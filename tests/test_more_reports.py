@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docpulse import jobs
-from docpulse.plans import quality, reports
+from docpulse.plans import quality, reports, tables
 from docpulse.plans.daily_load import open_store, timed_schedule
 from docpulse.plans.inventory import fields_of
 from docpulse.plans.schedule import LoadSchedule
@@ -161,14 +161,20 @@ def test_producer_retries(case, spark):
     assert got == {(p, n, retries[p], delay.get(p)) for p, n in count.items()}
 
 
-def test_timed_loads(spark, scratch):
+def test_timed_loads_and_their_orphan_owners(spark, scratch):
     folder = data_dir("odd")
     src, model = jobs.Sources(spark, folder), Model(folder)
     two = LoadSchedule(src.schedule.first_cutoff, src.schedule.first_cutoff + dt.timedelta(days=1))
-    rows = timed_schedule(open_store(spark, f"{scratch}/timed", src.bronze, src.checkpoint), src.files, two).collect()
+    store = open_store(spark, f"{scratch}/timed", src.bronze, src.checkpoint)
+    rows = timed_schedule(store, src.files, two).collect()
     metrics = list(model.file_metrics.values())
     for row in rows:
         of_run = [m for m in metrics if m["run_ts"] == row["run_ts"]]
         assert (row["files_read"], row["events_parsed"]) == (len(of_run), sum(m["events_read"] for m in of_run))
         assert min(row["raw_load_seconds"], row["transform_seconds"], row["checkpoint_seconds"]) > 0
     assert len(rows) == 2
+
+    both = src.enriched().where("run_index <= 2")
+    want = quality.orphan_owner_log(tables.build_documents(both), both.withColumn("batch", F.greatest("run_index", F.lit(1))), two)
+    got = quality.orphan_owner_log(store.table("documents"), store.read_upto("events", store.last_committed()), two)
+    assert got.count() and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
