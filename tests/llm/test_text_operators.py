@@ -223,6 +223,25 @@ def test_license_copies(spark):
     assert len({r.digest for r in got if r.license_id == "MIT"}) == 1
 
 
+def test_whole_licenses_and_file_headers(spark):
+    known = licenses.known_licenses(spark)
+    whole: dict = {}
+    for r in known.collect():
+        whole[r.license_id] = max(whole.get(r.license_id, ""), r.text, key=len)
+    names = ["Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "CC0-1.0"]
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General " \
+          "Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your " \
+          "option) any later version.\n\ncode"
+    headers = {'/*\n * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file': "Apache-2.0",
+               gnu.format(""): "GPL-3.0", gnu.format("Affero "): "AGPL-3.0"}
+    texts = [whole[n].upper() for n in names] + [whole["Apache-2.0"].split("APPENDIX")[0], *headers]
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known).collect()
+    found = {r.doc_id: r for r in got}
+    assert [found[i].license_id for i in range(len(names) + 1)] == [*names, "Apache-2.0"]
+    assert all(len(whole[n]) > 5000 for n in names)
+    assert [found[i].notices for i in range(len(names) + 1, len(texts))] == [[x] for x in headers.values()]
+
+
 def test_language_of_held_out_and_mixed_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
