@@ -30,6 +30,22 @@ def parse_json_items(text: Column) -> Column:
     return F.when(intact & (is_array | (F.size(items) == 2)), F.slice(items, F.lit(1), F.size(items) - 1))
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one strict JSON value, of any size and depth: values are skipped, not held.
+
+    As a member of an object, the text could be several values with keys between
+    them; as an element of an array, several without.  Only one value fits both.
+    """
+    marker = F.sha2(text, 256)
+    options = {**JSON_OPTIONS, "maxNestingDepth": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
+    def fits(before: str, after: str) -> Column:
+        whole = F.concat(F.lit('{"value":' + before), text, F.lit(after + ',"end":"'), marker, F.lit('"}'))
+        return F.coalesce(F.from_json(whole, "end string", options)["end"] == marker, F.lit(False))
+
+    return fits("", "") & fits("[", "]")
+
+
 def parse_stored_json(text: Column) -> Column:
     """A stored event's JSON as a VARIANT, or null."""
     return F.from_json(text, "variant", JSON_OPTIONS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docpulse.functions.json_values import is_object, parse_json_items
+from docpulse.functions.json_values import is_json, is_object, parse_json_items
 from docpulse.functions.strings import strip_space
 from docpulse.functions.times import utc_wall_time
 from docpulse.session import prepare
@@ -91,23 +91,33 @@ def scan_event_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_payloads(texts: DataFrame, text_col: str = "text") -> DataFrame:
+def parse_payloads(texts: DataFrame, text_col: str = "text", deep_stops: bool = True) -> DataFrame:
     """Parse each text as one JSON value and classify it.
 
     Adds ``status`` ('ok', 'empty', 'invalid_json', 'not_object'), ``items``
     (the elements of an array, or the one object, when usable, else null) and
     ``events`` (the number of event objects among them).  A text that parsed as
     one value is an object or an array exactly when it starts with '{' or '['.
+
+    Valid JSON with a value too large or too deep for a VARIANT raises an error, as
+    its other events would be lost with it.  Without ``deep_stops``, texts that are
+    only too deep count as 'invalid_json' instead.
     """
     prepare(texts.sparkSession)
     stripped = texts.withColumn("_stripped", strip_space(F.col(text_col)))
-    parsed = stripped.withColumn("_items", parse_json_items(F.col("_stripped"))).withColumn(
+    where = F.to_json(F.struct(*[c for c in texts.columns if c != text_col]))
+    stop = F.raise_error(F.concat(F.lit("an event of over 128 MiB or 1,500 levels cannot be read: "), where))
+
+    def items_of(text: Column) -> Column:
+        refused = is_json(text) if deep_stops else (F.octet_length(text) > LARGEST_OBJECT) & is_json(text)
+        return F.coalesce(parse_json_items(text), F.when(refused, stop))
+
+    # the check is part of the items, so that no reader of events leaves it out; as the
+    # variable of a function, the text is stripped once and not at each of its uses
+    parsed = stripped.withColumn("_items", F.transform(F.array("_stripped"), items_of)[0]).withColumn(
         "_first", F.substring(F.col("_stripped"), 1, 1))
-    # a valid object can only be refused for its size; losing it silently would be worse than stopping
-    too_large = F.col("_items").isNull() & (F.col("_first") == "{") & (F.octet_length("_stripped") > LARGEST_OBJECT)
     status = (
         F.when(F.col("_stripped") == "", F.lit(STATUS_EMPTY))
-        .when(too_large, F.raise_error(F.lit("an event object of over 128 MiB cannot be read")).cast("string"))
         .when(F.col("_items").isNull(), F.lit(STATUS_INVALID))
         .when(F.col("_first").isin("{", "["), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_NOT_OBJECT))

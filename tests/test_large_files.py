@@ -29,6 +29,28 @@ def test_large_and_deep_files_are_read(spark):
     assert statuses(spark, [long, deep]) == {0: ("ok", 1), 1: ("ok", 1)}
 
 
+def test_events_beyond_the_limits_stop_the_load(spark, tmp_path):
+    small, deep = '{"event_id": "1", "event_type": "t"}', '{"a": ' + "[" * 1600 + "]" * 1600 + "}"
+    large = F.concat(F.lit('{"note": "'), F.repeat(F.substring("source_file", 1, 1), 129 << 20), F.lit('"}'))
+    one = spark.createDataFrame([("f.json", small)], "source_file string, event string").repartition(1)
+    for bad in (large, F.lit(deep)):
+        for text in (F.concat(F.lit("["), "event", F.lit(","), bad, F.lit("]")), bad):
+            events = explode_events(parse_payloads(one.select("source_file", text.alias("text"))), ["source_file"])
+            with pytest.raises(Exception, match="cannot be read.*f.json"):
+                events.select("position").collect()
+    assert statuses(spark, [f"[{small}, {deep}", f"{deep}, {deep}", f'{deep}, "b": {deep}']) == {
+        i: ("invalid_json", 0) for i in range(3)}
+
+    folder, root = tmp_path / "landing", str(tmp_path / "tables")
+    folder.mkdir()
+    (folder / "deep.json").write_text(f"[{small}, {deep}]")
+    with pytest.raises(Exception, match="cannot be read"):
+        dl.load_folder(spark, str(folder), root, datetime(2100, 1, 1))
+    (folder / "deep.json").write_text(f"[{small}]")  # the path was not recorded, so the mended file is read
+    dl.load_folder(spark, str(folder), root, datetime(2100, 1, 1))
+    assert dl.TableStore(spark, root).table("raw_events").count() == 1
+
+
 def test_only_one_strict_value_is_accepted(spark):
     good = ["[]", " [ ] ", '[{"a": 1}, 2]', '{"a": "]"}', '{"a": {"b": [1]}}']
     bad = ["[1] [2]", "[1],[2]", "[1,]", "[,1]", '{"a": 1} {"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1', "['a']", "[NaN]", "[", "]", "[]]"]
