@@ -102,7 +102,8 @@ def _needed(queries: DataFrame, data: DataFrame, centres: np.ndarray) -> list[tu
             middle = float(centres[cell] @ centres[other])
             slack = spread * float(np.linalg.norm(centres[other])) + longest * reach
             return middle - slack, middle + slack
-        sure = max((bounds(c, near)[0] for c, _, _, near in theirs), default=-np.inf)
+        # a cell without enough close members promises nothing, also to zero vectors, whose bound would be 0 * inf
+        sure = max((bounds(c, near)[0] for c, _, _, near in theirs if near < np.inf), default=-np.inf)
         pairs += [(cell, c) for c, radius, _, _ in theirs if bounds(c, radius)[1] >= sure - 1e-6 * abs(sure)]
     return pairs
 

@@ -54,3 +54,10 @@ def test_nearest_vectors(spark):
     assert got == sorted(want)
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
     assert neighbours.nearest(vectors.where("id = 0"), vectors.where("id < 3")).count() == 2
+
+
+def test_zero_vectors_find_neighbours_in_sparse_cells(spark):
+    rows = [(i, [(i % 5) * 100, i]) for i in range(10)]
+    data, zero = (spark.createDataFrame(x, "id long, vector array<long>") for x in (rows, [(50, [0, 0])]))
+    got = neighbours.nearest(zero, data, k=7, pivots=5).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(50, i + 1, i, 0) for i in range(7)]
