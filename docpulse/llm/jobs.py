@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docpulse.llm import (decontamination, language, licenses, lines, neighbours, packing, simhash, token_files, toxicity,
-                          warc)
+from docpulse.llm import (collocations, decontamination, exact_duplicates, language, licenses, lines, neighbours, packing, simhash,
+                          token_files, toxicity, warc)
 from docpulse.llm.tokenizing import tokenizer_path
 from docpulse.session import new_work_dir
 
@@ -98,3 +98,13 @@ def token_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents' token ids to binary files, and list the documents read back from them."""
     manifest = token_files.write_token_files(_table(spark, source_dir, "documents"), tokenizer_path(), end_id=2)
     return token_files.checked(token_files.read_token_files(manifest))
+
+
+def frequent_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words keep the closest company."""
+    return collocations.collocations(_table(spark, source_dir, "documents"))
+
+
+def equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the one of its text, A-Z in either case, that stays."""
+    return exact_duplicates.groups_of_equal_texts(_table(spark, source_dir, "documents"))
