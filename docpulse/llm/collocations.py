@@ -6,14 +6,16 @@ of the phrases; a phrase stays a candidate if its hash is seen often enough.  Th
 hashes are bit tables of a fixed size, which tell too much at times, but never too little.
 
 The remaining candidates are counted exactly.  They form double-array tries of at most
-``trie_size`` phrases each, which are sent to the tasks one after another.  A task
+``trie_size`` phrases each, which are sent to the tasks a few at a time.  A task
 follows all positions of its texts through a trie at once, word by word, and counts the
 phrases that they end in; the counts of all tasks are added up.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 from itertools import repeat
 
 import numpy as np
@@ -212,10 +214,10 @@ class Trie:
         base[lone] = free - symbol[first[lone]]
         return base
 
-    def count(self, lang: str, words: list[bytes]) -> np.ndarray:
-        """How often each phrase occurs; all positions advance together."""
-        numbers = np.zeros(len(words) + LONGEST, np.int32)
-        numbers[:len(words)] = np.fromiter(map(self.words.get, words, repeat(0)), np.int32, len(words))
+    def count(self, lang: str, words: list[bytes], places: np.ndarray) -> np.ndarray:
+        """How often each phrase occurs in the text ``words[places]``; all positions advance together."""
+        numbers = np.zeros(len(places) + LONGEST, np.int32)
+        numbers[:len(places)] = np.fromiter(map(self.words.get, words, repeat(0)), np.int32, len(words))[places]
         digits = np.divmod(numbers, np.int32(self.width))
         at = np.flatnonzero(numbers) if lang in self.langs else np.empty(0, np.int64)
         state = np.full(len(at), self.base[0] + self.langs.get(lang, 0), np.int32)
@@ -230,36 +232,50 @@ class Trie:
         return counts
 
 
-def _counted(texts: DataFrame, candidates: DataFrame, trie_size: int) -> DataFrame:
+@lru_cache(maxsize=8)
+def _opened(trie: bytes) -> tuple[Trie, np.ndarray]:
+    """A trie and its phrases' ids; a worker process keeps the last ones from task to task."""
+    return pickle.loads(trie)
+
+
+def _counted(texts: DataFrame, candidates: DataFrame, trie_size: int, at_once: int = 4) -> DataFrame:
     """``candidates`` (id, lang, phrase) with ``count``, their exact number of occurrences."""
-    spark = texts.sparkSession
-    shards = max(1, -(-candidates.count() // trie_size))
-    found = []
-    for shard in range(shards):
-        rows = candidates.where(F.pmod(F.xxhash64("id"), F.lit(shards)) == shard).toArrow()  # about trie_size at most
-        if not rows.num_rows:
-            continue
-        trie = spark.sparkContext.broadcast((Trie(rows["lang"].to_pylist(), rows["phrase"].to_pylist()), rows["id"].to_numpy()))
-
-        def run(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
-            (own, ids), counts = trie.value, 0
+    context = texts.sparkSession.sparkContext
+
+    def build(shard: pa.Table) -> pa.Table:
+        trie = Trie(shard["lang"].to_pylist(), shard["phrase"].to_pylist())
+        return pa.table({"shard": shard["shard"][:1], "trie": [pickle.dumps((trie, shard["id"].to_numpy()), 5)]})
+
+    shards = -(-candidates.count() // trie_size)
+    numbered = candidates.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))  # about trie_size phrases each
+    tries = stored(numbered.groupBy("shard").applyInArrow(build, "shard long, trie binary"), "tries") if shards else None
+    found = [candidates.select("id", F.lit(0).cast("long").alias("count")).limit(0)]
+    for first in range(0, shards, at_once):
+        sent = [context.broadcast(row.trie) for i in range(first, min(shards, first + at_once))
+                for row in tries.where(F.col("shard") == i).toLocalIterator()]
+
+        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            own = [_opened(bytes(x.value)) for x in sent]
+            counts = [np.zeros(len(ids), np.int64) for _, ids in own]
             for lang, words in _words(batches):
-                counts = counts + own.count(lang, words)
-            if np.any(counts):
-                some = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some])], ["id", "count"])
+                different = list(dict.fromkeys(words))
+                place = dict(zip(different, range(len(different))))
+                places = np.fromiter(map(place.__getitem__, words), np.int32, len(words))
+                for (trie, _), sums in zip(own, counts):
+                    sums += trie.count(lang, different, places)
+            for (_, ids), sums in zip(own, counts):
+                some = np.flatnonzero(sums)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(sums[some])], ["id", "count"])
 
         found.append(stored(texts.mapInArrow(run, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")),
                             "phrase-counts"))
-        trie.unpersist()
-    counts = found[0] if found else candidates.select("id", F.lit(0).cast("long").alias("count"))
-    for more in found[1:]:
-        counts = counts.unionByName(more)
-    return candidates.join(counts, "id")
+        for x in sent:
+            x.unpersist()
+    return candidates.join(reduce(DataFrame.unionByName, found), "id")
 
 
 def collocations(docs: DataFrame, least: int = 10, most: int = 2000, most_within: int = 50, text_column: str = "text",
-                 language_column: str = "lang", trie_size: int = 1_000_000, bits: int = 27) -> DataFrame:
+                 language_column: str = "lang", trie_size: int = 500_000, bits: int = 27) -> DataFrame:
     """Each language's ``most`` phrases whose parts keep the closest company.
 
     Words are what spaces and tabs separate, with A-Z in lower case; a phrase has two or

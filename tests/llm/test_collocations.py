@@ -5,6 +5,8 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
+
 from docpulse.llm.collocations import Trie, collocations
 
 A_TO_Z = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -48,7 +50,7 @@ def test_the_closest_phrases_are_found(spark):
     docs = spark.createDataFrame([(*r, i, 7) for i, r in enumerate(rows)], "lang string, text string, id long, count long").repartition(5)
     want = plain(rows, 4, 60)
     assert len(want) > 120
-    for size in (1_000_000, 300):  # all phrases in one trie, or in many
+    for size in (1_000_000, 300):  # all phrases in one trie, or in many, sent in turns
         got = collocations(docs, least=4, most=60, trie_size=size, bits=16)
         assert sorted(map(tuple, got.collect())) == want
     assert collocations(docs.limit(0)).collect() == []
@@ -58,5 +60,6 @@ def test_a_trie_counts_overlapping_phrases():
     words = b"a b a b a . b c d c d".split()
     phrases = ["a b", "a b a", "b", "c d", "d c d", "x y"]
     trie = Trie(["xx"] * len(phrases), phrases)
-    assert trie.count("xx", words).tolist() == [2, 2, 3, 2, 1, 0]
-    assert not trie.count("other", words).any()
+    assert trie.count("xx", words, np.arange(len(words))).tolist() == [2, 2, 3, 2, 1, 0]
+    assert trie.count("xx", [b"a", b"b"], np.array([0, 1, 0, 1])).tolist() == [2, 1, 2, 0, 0, 0]
+    assert not trie.count("other", words, np.arange(len(words))).any()

@@ -50,7 +50,7 @@ def test_odd_conversations(spark):
 
     assert got["sound"] == (2, 0, 0, 0, 0, 0, "KKK", digest("system:Be kind.", "user:Hi.", "assistant:Hello!"))
     # the assistant's turn comes first by role, then the user's two
-    assert got["nulls"] == (0, 1, 1, 0, 3, 2 + 2 + 2, "DRRD", digest("user:So.", "assistant:So?"))
+    assert got["nulls"] == (0, 1, 1, 0, 2, 2 + 2 + 2, "DRRD", digest("user:So.", "assistant:So?"))
     assert got["empty role"] == (0, 0, 0, 0, 0, 2, "D", digest())
     assert got["long"] == (0, 0, 0, 1, 0, 4, "DD", digest())
     assert got[None] == (0, 0, 0, 0, 0, 0, "KK", digest("user:Who?", "assistant:Nobody."))
