@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from docpulse.llm.common import in_pieces
 
 UNKNOWN = "und"
+#: Characters that are labelled at a time; what is derived from them takes about 60 times as much memory.
+STRETCH = 256 << 10
 #: Hash buckets for three-letter sequences, and as many again for whole words.
 BUCKETS = 1 << 15
 #: First and last code points of the scripts told apart; other letters count as one more script.
@@ -92,6 +94,16 @@ class Words:
             self.wholes = self.scripts = np.empty(0, np.int64)
 
 
+@dataclass(frozen=True)
+class Found:
+    """Where the words of some texts begin and how long they are; ``bounds`` has the number of each text's first word."""
+
+    begins: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+    text_starts: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """What is learned: ``scores`` (log-probability per bucket and language) and
@@ -101,20 +113,26 @@ class LanguageModel:
     scores: np.ndarray
     uses: np.ndarray
 
-    def label(self, texts: list[str], penalty: float) -> tuple[Words, np.ndarray]:
+    def _scores(self, words: Words) -> np.ndarray:
+        score = np.add.reduceat(self.scores[words.triples], words.starts) + self.scores[words.wholes]
+        return np.where(self.uses[words.scripts], score, -1e4)
+
+    def label(self, texts: list[str], penalty: float) -> tuple[Found, np.ndarray]:
         """The words of ``texts`` and the number of each word's language."""
+        if len(texts) == 1 and len(texts[0]) > STRETCH:
+            return self._label_long(texts[0], penalty)
         words = Words(texts)
+        found = Found(words.begins, words.lengths, words.bounds, words.text_starts)
         n, width = len(words.begins), len(self.languages)
         if not n:
-            return words, np.empty(0, np.int64)
-        score = np.add.reduceat(self.scores[words.triples], words.starts) + self.scores[words.wholes]
-        score = np.where(self.uses[words.scripts], score, -1e4)
+            return found, np.empty(0, np.int64)
+        score = self._scores(words)
         counts = np.diff(words.bounds)
         order = np.argsort(-counts, kind="stable")
         first, lengths = words.bounds[:-1][order], counts[order]
         active = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), side="left")  # texts with more than t words
         stay, best = np.ones((n, width), bool), np.zeros(n, np.int64)
-        total = score[first[:active[0]]]
+        total = score[first[:active[0]]].astype(np.float64)
         ending = np.zeros(len(texts), np.int64)
         for t in range(1, lengths[0]):  # all texts advance by one word at a time
             m = active[t]
@@ -134,7 +152,34 @@ class LanguageModel:
             at = first[:m] + t
             labels[at] = now[:m]
             now[:m] = np.where(stay[at, now[:m]], now[:m], best[at])
-        return words, labels
+        return found, labels
+
+    def _label_long(self, text: str, penalty: float) -> tuple[Found, np.ndarray]:
+        """The same for one long text, in stretches that end between words: each starts from the last one's totals."""
+        letter, start = _characters()[0] > 0, 0
+        parts, total = [], np.zeros(len(self.languages))
+        while start < len(text):
+            stop = min(start + STRETCH, len(text))
+            while stop < len(text) and letter[ord(text[stop])]:
+                stop += 1
+            words = Words([text[start:stop]])
+            if n := len(words.begins):
+                stay, best = np.ones((n, len(total)), bool), np.zeros(n, np.int16)
+                for t, score in enumerate(self._scores(words)):
+                    top = total.argmax()
+                    change = total[top] - penalty
+                    stay[t], best[t] = total >= change, top
+                    total = np.maximum(total, change) + score
+                parts.append((words.begins + start, words.lengths, stay, best))
+            start = stop
+        if not parts:
+            return Found(*(np.zeros(0, np.int64),) * 2, np.array([0, 0]), np.array([0, len(text) + 1])), np.empty(0, np.int64)
+        begins, lengths, stay, best = (np.concatenate(x) for x in zip(*parts))
+        labels, now = np.zeros(len(begins), np.int64), int(total.argmax())
+        for t in range(len(begins) - 1, -1, -1):
+            labels[t] = now
+            now = now if stay[t, now] else int(best[t])
+        return Found(begins, lengths, np.array([0, len(begins)]), np.array([0, len(text) + 1])), labels
 
 
 def learn(docs: DataFrame, per_language: int = 400, id_column: str = "doc_id", text_column: str = "text",
@@ -154,7 +199,7 @@ def learn(docs: DataFrame, per_language: int = 400, id_column: str = "doc_id", t
         F.broadcast(chosen), "id")  # at most per_language rows a language
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", 4 * STRETCH):
             for lang in pc.unique(batch.column("lang")).to_pylist():
                 words = Words(batch.filter(pc.equal(batch.column("lang"), lang)).column("text").to_pylist())
                 scripts = 2 * BUCKETS + np.repeat(words.scripts, words.lengths)
@@ -190,7 +235,7 @@ def language_of(model: LanguageModel, text: Column, penalty: float = 25.0, spans
     @arrow_udf(kind)
     def label(texts: pa.Array) -> pa.Array:
         out = []
-        for batch in in_pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+        for batch in in_pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", STRETCH):
             rows = [t or "" for t in batch.column("text").to_pylist()]
             if not model.languages:
                 out += [{"lang": UNKNOWN, "score": 0.0, "spans": []} for _ in rows]
@@ -216,4 +261,4 @@ def language_of(model: LanguageModel, text: Column, penalty: float = 25.0, spans
         return pa.array(out, pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(
             pa.struct({"begin": pa.int32(), "end": pa.int32(), "lang": pa.string()}))}))
 
-    return label(text)
+    return label(F.when(text.rlike(r"\p{L}"), text))  # vowel signs and accents alone are no letters

@@ -37,6 +37,11 @@ def share(sc: SparkContext, path: str):
     return sc.broadcast(definition_of(path))
 
 
+def _ends_in_letter(word: str) -> bool:
+    """Whether a word is letters alone, and still ends in one when normalized: some letters become a letter and a mark."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower()[-1].isalpha())
+
+
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
     """The worker process's encoder for a tokenizer."""
@@ -94,7 +99,7 @@ class Encoder:
             self._known.update(zip(special, self._plain([p.decode() for p in special])))
             pieces = [p for p in pieces if b"<" not in p]
         texts = b"\n".join(pieces).lower().decode().split("\n") if pieces else []
-        words = [t[:-1] if t[-1] in ".," and t[:-1].isalpha() else t for t in texts]
+        words = [t[:-1] if t[-1] in ".," and _ends_in_letter(t[:-1]) else t for t in texts]
         ids = {"": b"", ".": self._stop, ",": self._comma}
         known = self._known.get
         ids |= {w: found for w in set(words).difference(ids) if (found := known(w.encode()))}

@@ -164,6 +164,7 @@ def plain_ids(texts, end):
 def test_encoder_equals_whole_text_encoding():
     texts = [r[1] or "" for r in some_docs()]
     texts += ["Hello, WORLD.. it's <|EndOfText|>. a.b,c é. x\x85z don't. I'LL, 3.14 ...", "日本語。テスト, a, 가나. É. Å. K, ſ. ﬁ."]
+    texts += ["HAKKARİ. HAKKARİ, क़. क़,", "".join(f"a{chr(c)}. {chr(c)}," for c in range(0xC0, 0x3000) if chr(c).isalpha())]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         encoder = Encoder(definition_of(tokenizer_path(name)), most_kept=100)
         assert encoder.encode(texts) == encoder._plain(texts)
@@ -258,6 +259,25 @@ def test_language_of_held_out_and_mixed_texts(spark):
     assert language.learn(docs.limit(0)).languages == []
 
 
+def test_a_long_text_is_labelled_as_in_one_go():
+    rng = np.random.default_rng(3)
+    model = language.LanguageModel(["a", "b", "c"], rng.normal(-9, 2, (2 * language.BUCKETS, 3)).astype(np.float32),
+                                   np.ones((len(language.SCRIPTS) + 2, 3), bool))
+    text = " ".join("".join(random.Random(i % 5000).choices("abcdeé", k=5)) for i in range(150_000))
+    found, labels = model.label([text], 4.0)
+    score = model._scores(language.Words([text])).astype(np.float64)
+    total, back = score[0], []
+    for row in score[1:]:
+        change = total.max() - 4.0
+        back.append(np.where(total >= change, np.arange(3), total.argmax()))
+        total = np.maximum(total, change) + row
+    want = [int(total.argmax())]
+    for step in reversed(back):
+        want.append(int(step[want[-1]]))
+    assert labels.tolist() == want[::-1] and len(set(want)) == 3
+    assert found.begins.tolist() == list(range(0, 6 * 150_000, 6))
+
+
 def test_toxicity_of_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
