@@ -17,11 +17,15 @@ from docpulse.llm.tokenizing import tokenizer_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without any letter."""
+    """Drop documents without any letter, and set ``lang`` of the others to the language found.
+
+    Without a document that names its language, none can be found, and ``lang`` stays as it is.
+    """
     model = language.learn(docs)
+    kept = docs.where(F.col("text").rlike(r"\p{L}"))
     if not model.languages:
-        return docs
-    return docs.where(language.language_of(model, F.col("text"), spans=False)["lang"] != language.UNKNOWN)
+        return kept
+    return kept.withColumn("lang", language.language_of(model, F.col("text"), spans=False)["lang"])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
