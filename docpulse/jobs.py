@@ -468,6 +468,24 @@ def orphan_owner_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_owner_log(store.table("documents"), store.read_upto("events", store.last_committed()), s.schedule)
 
 
+def completed_loads(s: Sources):
+    """A store after every scheduled load, performed once for the same source tables and then shared."""
+    from docpulse.plans.daily_load import open_store, run_schedule
+    from docpulse.session import checkpoint_root
+
+    store = open_store(s.spark, f"{checkpoint_root(s.spark).rstrip('/')}/docpulse/loads-{s._fingerprint()}", s.bronze, s.checkpoint)
+    run_schedule(store, s.files, s.schedule)
+    return store
+
+
+def report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All seven activity reports, run by name over the tables that the loads stored, as one list."""
+    from docpulse.plans.catalog import refresh_reports
+
+    s = _sources(spark, source_dir)
+    return refresh_reports(completed_loads(s), s.schedule.last_cutoff.date())
+
+
 class StopAfterWrite(RuntimeError):
     """Raised to stop a load right after a given table write."""
 

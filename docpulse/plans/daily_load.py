@@ -28,13 +28,16 @@ from pyspark.sql import functions as F
 
 from docpulse.operators.dedup import insert_if_absent
 from docpulse.plans import tables
-from docpulse.plans.loading import RAW_COLUMNS, as_raw_rows, file_events, first_copies, new_files, parse_files
+from docpulse.plans.loading import RAW_COLUMNS, as_raw_rows, file_events, first_by_id, new_files, parse_files
 from docpulse.plans.quality import check_foreign_keys, ingest_file_metrics
 from docpulse.plans.schedule import LoadSchedule
 from docpulse.session import prepare
-from docpulse.sources.landing import list_landing_folder, read_bodies
-from docpulse.sources.store import TableStore
+from docpulse.sources.landing import is_event_file, list_landing_folder, read_bodies
+from docpulse.sources.store import APPEND_TABLES, TableStore
+from docpulse.sources.stored_ids import StoredIds
 
+#: The tables that reports and users read.
+TABLES = ("raw_events", "users", "documents", "events")
 OnWrite = Callable[[str], None]
 
 
@@ -64,13 +67,30 @@ def seed(store: TableStore, bronze: DataFrame, checkpoint: DataFrame) -> None:
                             "raw_events", 0),
         lambda: store.write(tables.build_users(bronze), "users", 0),
     )
+    log_load(store, 0, None, None)
     # the checkpoint batch is written last: it marks batch 0 as complete
     store.write(checkpoint.select("file_path", "recorded_ts"), "ingested_files", 0)
 
 
+def log_load(store: TableStore, batch: int, run_ts: datetime | None, files_found: int | None) -> None:
+    """Store what a load found and how many rows each table has after it.
+
+    The numbers come from the load's own writes and the last entry, so no table is read.
+    """
+    files = store.rows_in("file_counts", batch) if run_ts else None
+    before = store.read_batches("loads", [b for b in store.batches("loads") if b < batch][-1:])
+    last = before.first().asDict() if before is not None else {}
+    counts = [store.rows_in(t, batch) if batch in store.batches(t) else 0 for t in TABLES]
+    counts = [n + last.get(t, 0) * (t in APPEND_TABLES) for t, n in zip(TABLES, counts)]
+    row = store.spark.createDataFrame([(run_ts, files_found, files, *counts)],
+                                      "run_ts timestamp_ntz, files_found bigint, files_new bigint, " + ", ".join(f"{t} bigint" for t in TABLES))
+    store.write(row.coalesce(1), "loads", batch)
+
+
 def raw_load(store: TableStore, files: DataFrame, run_ts: datetime, batch: int,
              on_write: OnWrite | None = None, recorded: DataFrame | None = None,
-             only_landed_before_cutoff: bool = True, folder: str | None = None) -> DataFrame:
+             only_landed_before_cutoff: bool = True, folder: str | None = None,
+             known_as: str | None = None) -> DataFrame:
     """Stage 1: write the run's new raw rows and per-file counts; returns the paths it read.
 
     ``files`` without a ``body`` column name files of ``folder``, and only the new
@@ -86,15 +106,11 @@ def raw_load(store: TableStore, files: DataFrame, run_ts: datetime, batch: int,
     offered = new_files(files, recorded, before=before).withColumn("run_index", F.lit(batch))
     paths = offered.select("file_path")
     if "body" not in offered.columns:
-        offered = read_bodies(offered, folder)
+        offered = read_bodies(offered, folder, known_as)
     events = file_events(parse_files(offered, ["run_index"]), ["run_index"]).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = events.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    # only stored ids that occur among today's candidates matter: semi-joining the
-    # history with the day's distinct ids lets the day's side be broadcast, so the
-    # history is scanned (id column only) but never shuffled
-    todays_ids = accepted.select("event_id").distinct()
-    seen_ids = store.read_upto("raw_events", earlier).select("event_id").join(todays_ids, "event_id", "left_semi")
-    added = as_raw_rows(first_copies(accepted, seen_ids, ["run_index", "path_parts", "position"]))
+    first = first_by_id(accepted, ["run_index", "path_parts", "position"])
+    added = as_raw_rows(insert_if_absent(first, StoredIds(store).upto(earlier), "event_id"))
     try:
         store.write(added.select(*RAW_COLUMNS, "position"), "raw_events", batch)
         new_rows = store.read_batches("raw_events", [batch])
@@ -184,8 +200,9 @@ def check_keys(store: TableStore, batch: int, orphans: str) -> None:
 
 
 def record(store: TableStore, paths: DataFrame, run_ts: datetime, batch: int,
-           on_write: OnWrite | None = None) -> None:
-    """Stage 3: record the paths read by the run, each once in all runs; this write commits it."""
+           on_write: OnWrite | None = None, files_found: int | None = None) -> None:
+    """Stage 3: log the run, then record the paths it read, each once in all runs; this last write commits it."""
+    log_load(store, batch, run_ts, files_found)
     paths = insert_if_absent(paths, store.read_upto("ingested_files", batch - 1), "file_path")
     store.write(paths.select("file_path", F.lit(run_ts).cast("timestamp_ntz").alias("recorded_ts")),
                 "ingested_files", batch)
@@ -195,7 +212,7 @@ def record(store: TableStore, paths: DataFrame, run_ts: datetime, batch: int,
 def daily_load(store: TableStore, files: DataFrame, run_ts: datetime, on_write: OnWrite | None = None,
                batch: int | None = None, recorded: DataFrame | None = None,
                only_landed_before_cutoff: bool = True, folder: str | None = None,
-               orphans: str = "report") -> RunResult:
+               orphans: str = "report", known_as: str | None = None) -> RunResult:
     """One complete run: raw load, transform, foreign-key check, checkpoint.
 
     References to missing users or documents are stored as the run's ``orphans``;
@@ -207,10 +224,11 @@ def daily_load(store: TableStore, files: DataFrame, run_ts: datetime, on_write:
     """
     b = store.last_committed() + 1 if batch is None else batch
     paths = raw_load(store, files, run_ts, b, on_write, recorded=recorded,
-                     only_landed_before_cutoff=only_landed_before_cutoff, folder=folder)
+                     only_landed_before_cutoff=only_landed_before_cutoff, folder=folder, known_as=known_as)
     transform(store, b, on_write)
     check_keys(store, b, orphans)
-    record(store, paths, run_ts, b, on_write)
+    landed = F.col("landed_ts") < F.lit(run_ts).cast("timestamp_ntz") if only_landed_before_cutoff else F.lit(True)
+    record(store, paths, run_ts, b, on_write, files.where(is_event_file(F.col("file_path")) & landed).count())
     return RunResult(b, run_ts)
 
 
@@ -247,15 +265,17 @@ def timed_schedule(store: TableStore, files: DataFrame, schedule: LoadSchedule)
 
 
 def load_folder(spark: SparkSession, folder: str, store_root: str, run_ts: datetime,
-                orphans: str = "report") -> RunResult:
+                orphans: str = "report", known_as: str | None = None) -> RunResult:
     """Load what is new in a landing folder into the tables at ``store_root``, as of ``run_ts``.
 
     All state is in the store, so a call goes on where the last one ended: files that
-    it recorded are not opened again.  A new store starts empty.
+    it recorded are not opened again.  A new store starts empty.  ``known_as`` is the folder's
+    path as recorded, where it differs from ``folder``, for example after a move.
     """
     prepare(spark)
     store = open_store(spark, store_root)
-    return daily_load(store, list_landing_folder(spark, folder), run_ts, folder=folder, orphans=orphans)
+    return daily_load(store, list_landing_folder(spark, folder, known_as), run_ts, folder=folder, orphans=orphans,
+                      known_as=known_as)
 
 
 def open_store(spark: SparkSession, root: str, bronze: DataFrame | None = None,

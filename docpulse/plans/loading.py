@@ -60,8 +60,12 @@ def file_events(parsed: DataFrame, keep: list[str]) -> DataFrame:
 
 def first_copies(accepted: DataFrame, stored_ids: DataFrame, order_cols: list[str]) -> DataFrame:
     """Accepted events whose id is not stored yet, first copy per id in ``order_cols`` order."""
-    fresh = insert_if_absent(accepted, stored_ids, "event_id")
-    with_parts = fresh.withColumn("path_parts", path_components(F.col("source_file")))
+    return first_by_id(insert_if_absent(accepted, stored_ids, "event_id"), order_cols)
+
+
+def first_by_id(events: DataFrame, order_cols: list[str]) -> DataFrame:
+    """The first copy of every event id in ``order_cols`` order, where ``path_parts`` stands for the file's path."""
+    with_parts = events.withColumn("path_parts", path_components(F.col("source_file")))
     payload = [c for c in with_parts.columns if c not in ["event_id", *order_cols]]
     return keep_first(with_parts, "event_id", order_cols, payload).drop("path_parts")
 

@@ -12,6 +12,7 @@ from docpulse.functions.times import micros_between
 from docpulse.operators.normalize import FIELD_ALIASES, REASON_MISSING_ID, REASON_MISSING_TYPE, alias_supplier
 from docpulse.plans.schedule import LoadSchedule
 from docpulse.plans.tables import parse_event_ts, timed, with_payload
+from docpulse.sources.store import TableStore
 
 
 def ingest_file_metrics(offered: DataFrame, events: DataFrame, added: DataFrame) -> DataFrame:
@@ -174,3 +175,8 @@ def orphan_owner_log(documents: DataFrame, events: DataFrame, schedule: LoadSche
         F.col("resolved").isNull() | (F.col("resolved") > F.col("reported")))
     return late.select("document_id", "owner_user_id", schedule.cutoff_of(F.col("reported")).alias("reported_run"),
                        schedule.cutoff_of(F.col("resolved")).alias("resolved_run"))
+
+
+def load_log(store: TableStore) -> DataFrame:
+    """Per load: files found and new in the landing folder, and the rows of each table after it."""
+    return store.read_upto("loads", store.last_committed()).where("batch > 0").drop("batch")

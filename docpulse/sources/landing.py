@@ -27,33 +27,60 @@ STATUS_INVALID = "invalid_json"
 STATUS_NOT_OBJECT = "not_object"
 
 
-def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+def _renamed(path: str, old: str, new: str | None) -> str:
+    """``path`` with the folder ``old`` at its beginning called ``new``."""
+    return path if new is None else f"{new.rstrip('/')}/{path[len(old.rstrip('/')):].lstrip('/')}"
+
+
+def list_landing_folder(spark: SparkSession, folder: str, known_as: str | None = None, tasks: int = 256) -> DataFrame:
     """``file_path`` and ``landed_ts`` of every file under ``folder``, at any depth and with any name.
 
     Spark's own listing hides names that start with '_' or '.', so this one goes
-    through Arrow's file systems.  ``landed_ts`` is the modification time in UTC.
+    through Arrow's file systems.  The session lists the upper levels, down to where there are
+    ``tasks`` folders, and Spark's tasks list what is below them.  ``landed_ts`` is the
+    modification time in UTC.  ``known_as`` replaces ``folder`` at the beginning of the paths.
     """
     from pyarrow import fs
 
-    files, root = fs.FileSystem.from_uri(folder)
-    found = files.get_file_info(fs.FileSelector(root, recursive=True))
-    rows = [(f.path, f.mtime_ns // 1000) for f in found if f.type == fs.FileType.File]
-    listed = spark.createDataFrame(rows, "file_path string, micros bigint")
+    source, root = fs.FileSystem.from_uri(folder)
+    files, folders = [], [root]
+    while folders and len(folders) < tasks:
+        inside = [f for parent in folders for f in source.get_file_info(fs.FileSelector(parent))]
+        files += [(f.path, f.mtime_ns // 1000) for f in inside if f.type == fs.FileType.File]
+        folders = [f.path for f in inside if f.type == fs.FileType.Directory]
+
+    def below(batches):
+        import pyarrow as pa
+        from pyarrow import fs
+
+        source, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for path, micros in zip(*(batch.column(c).to_pylist() for c in ("file_path", "micros"))):
+                found = [(path, micros)] if micros is not None else [
+                    (f.path, f.mtime_ns // 1000) for f in source.get_file_info(fs.FileSelector(path, recursive=True))
+                    if f.type == fs.FileType.File]
+                yield pa.RecordBatch.from_arrays([pa.array([_renamed(f, root, known_as) for f, _ in found], pa.string()),
+                                                  pa.array([m for _, m in found], pa.int64())], ["file_path", "micros"])
+
+    kinds = "file_path string, micros bigint"
+    start = spark.createDataFrame(files + [(f, None) for f in folders], kinds)
+    listed = spread(start, "file_path").mapInArrow(below, kinds)
     return listed.select("file_path", utc_wall_time(F.timestamp_micros("micros")).alias("landed_ts"))
 
 
-def read_bodies(files: DataFrame, folder: str) -> DataFrame:
+def read_bodies(files: DataFrame, folder: str, known_as: str | None = None) -> DataFrame:
     """``files`` of a landing folder with their bytes as ``body``, read where Spark runs the tasks."""
 
     def read(batches):
         import pyarrow as pa
         from pyarrow import fs
 
-        source, _ = fs.FileSystem.from_uri(folder)
+        source, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for start in range(batch.num_rows):
                 row = batch.slice(start, 1)
-                with source.open_input_file(row.column("file_path")[0].as_py()) as f:
+                path = row.column("file_path")[0].as_py()
+                with source.open_input_file(path if known_as is None else _renamed(path, known_as, root)) as f:
                     yield row.append_column("body", pa.array([f.read()], pa.binary()))
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema.fields)

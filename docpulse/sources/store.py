@@ -14,7 +14,7 @@ from the latest committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 APPEND_TABLES = ("raw_events", "events", "ingested_files")
@@ -29,6 +29,7 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._rows: dict[tuple[str, int], int] = {}
 
     def path(self, table: str, batch: int | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -52,14 +53,32 @@ class TableStore:
                     out.append(int(name[len("batch="):]))
         return sorted(out)
 
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder of the store."""
+        fs, p = self._fs(self.path(folder))
+        return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+    def mark(self, name: str) -> None:
+        """Leave an empty file, which says that something is done."""
+        fs, p = self._fs(self.path(name))
+        fs.create(p, True).close()
+
     def last_committed(self) -> int:
         """The last committed run's batch id, or -1 when nothing is stored."""
         b = self.batches(COMMIT_TABLE)
         return b[-1] if b else -1
 
     def write(self, df: DataFrame, table: str, batch: int) -> None:
-        """Write (or rewrite) one batch of a table."""
-        df.write.mode("overwrite").parquet(self.path(table, batch))
+        """Write (or rewrite) one batch of a table; its rows are counted on the way."""
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(table, batch))
+        self._rows[table, batch] = seen.get["rows"]
+
+    def rows_in(self, table: str, batch: int) -> int:
+        """The number of rows in a batch: as counted while it was written, else from its files."""
+        if (table, batch) not in self._rows:
+            self._rows[table, batch] = self.spark.read.parquet(self.path(table, batch)).count()
+        return self._rows[table, batch]
 
     def read_batches(self, table: str, batches: list[int]) -> DataFrame | None:
         """Union of the given batches (partition column ``batch`` added)."""
