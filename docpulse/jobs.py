@@ -423,13 +423,9 @@ def daily_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_all_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every scheduled load in order, each writing all tables; the final raw table."""
-    from docpulse.plans.daily_load import run_schedule
     from docpulse.plans.loading import RAW_COLUMNS
 
-    s = _sources(spark, source_dir)
-    store = _store(s, "all-runs")
-    run_schedule(store, s.files, s.schedule)
-    return store.table("raw_events").select(*RAW_COLUMNS)
+    return completed_loads(_sources(spark, source_dir)).table("raw_events").select(*RAW_COLUMNS)
 
 
 def staged_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -460,11 +456,8 @@ def load_duration_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_owner_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every scheduled load with its key check; documents whose owner was unknown, and when the owner turned up."""
-    from docpulse.plans.daily_load import run_schedule
-
     s = _sources(spark, source_dir)
-    store = _store(s, "orphan-owners")
-    run_schedule(store, s.files, s.schedule)
+    store = completed_loads(s)
     return quality.orphan_owner_log(store.table("documents"), store.read_upto("events", store.last_committed()), s.schedule)
 
 
@@ -537,14 +530,14 @@ def replay_same_files(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- topic
 
 
-def _run_topic(spark: SparkSession, source_dir: str, reports_=None):
+def _run_topic(spark: SparkSession, source_dir: str, reports_=None, keep_fact: bool = False):
     """Stream the archived topic table (its Parquet file in the source folder) to the end."""
     from docpulse.session import new_work_dir
     from docpulse.streaming.topic_stream import run_topic_stream
 
     prepare(spark)
     return run_topic_stream(spark, source_dir.rstrip("/"), new_work_dir(spark, "topic"), reports_,
-                            name_glob="event_stream.parquet")
+                            name_glob="event_stream.parquet", keep_fact=keep_fact)
 
 
 def topic_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -569,10 +562,8 @@ def producer_retry_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def topic_events_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The topic's flattened fact table, built from the streamed raw topic table."""
-    from docpulse.plans.topic_tables import topic_fact
-
-    return topic_fact(_run_topic(spark, source_dir).raw())
+    """The topic's flattened fact table, stored with each micro-batch."""
+    return _run_topic(spark, source_dir, keep_fact=True).fact()
 
 
 def _stream_report(spark: SparkSession, source_dir: str, report) -> DataFrame:
