@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -33,7 +33,7 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcde
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LONGEST = 3
 #: Bytes of text that are taken apart at a time.
-STRETCH = 4 << 20
+STRETCH = 2 << 20
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -51,12 +51,12 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]
 
 
 class _Hashes(dict):
-    """The 64-bit hashes of words; a worker process remembers about a million."""
+    """The 64-bit hashes of words; a worker process remembers some hundred thousand."""
 
     def __missing__(self, word: bytes) -> int:
         from xxhash import xxh3_64_intdigest
 
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         value = self[word] = 0 if word == BREAK else xxh3_64_intdigest(word) | 1
         return value
@@ -123,7 +123,7 @@ def _frequent(texts: DataFrame, tables: list, least: int) -> DataFrame:
             last = _phrases(lang, words, [t.value for t in tables])[-1]
             held.setdefault(lang, []).append(last[last > 0])
             sizes += len(words)
-            if sizes > 8_000_000:
+            if sizes > 4_000_000:
                 yield from summed()
                 sizes = 0
         yield from summed()
@@ -136,16 +136,14 @@ def _candidates(texts: DataFrame, tables: list) -> DataFrame:
     """Every different phrase (``lang``, ``phrase``) whose hash and whose parts' hashes are in the tables."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        told: set[int] = set()
+        told = np.empty(0, np.uint64)
         for lang, words in _words(batches):
             rows = []
             for n, hashes in enumerate(_phrases(lang, words, [t.value for t in tables])[:-1], 1):
                 found, at = np.unique(hashes, return_index=True)
-                new = [i for h, i in zip(found.tolist(), at.tolist()) if h and h not in told]
-                told.update(hashes[new].tolist())
-                rows += [b" ".join(words[i:i + n]) for i in new]
-            if len(told) > 2_000_000:
-                told.clear()
+                new = (found > 0) & ~np.isin(found, told, assume_unique=True)
+                told = np.union1d(told if len(told) < 2_000_000 else told[:0], found[new])
+                rows += [b" ".join(words[i:i + n]) for i in at[new].tolist()]
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), pa.array(rows, pa.binary()).cast(pa.string())],
                                              ["lang", "phrase"])
 
@@ -232,12 +230,6 @@ class Trie:
         return counts
 
 
-@lru_cache(maxsize=8)
-def _opened(trie: bytes) -> tuple[Trie, np.ndarray]:
-    """A trie and its phrases' ids; a worker process keeps the last ones from task to task."""
-    return pickle.loads(trie)
-
-
 def _counted(texts: DataFrame, candidates: DataFrame, trie_size: int, at_once: int = 4) -> DataFrame:
     """``candidates`` (id, lang, phrase) with ``count``, their exact number of occurrences."""
     context = texts.sparkSession.sparkContext
@@ -251,11 +243,11 @@ def _counted(texts: DataFrame, candidates: DataFrame, trie_size: int, at_once: i
     tries = stored(numbered.groupBy("shard").applyInArrow(build, "shard long, trie binary"), "tries") if shards else None
     found = [candidates.select("id", F.lit(0).cast("long").alias("count")).limit(0)]
     for first in range(0, shards, at_once):
-        sent = [context.broadcast(row.trie) for i in range(first, min(shards, first + at_once))
+        sent = [context.broadcast(pickle.loads(row.trie)) for i in range(first, min(shards, first + at_once))
                 for row in tries.where(F.col("shard") == i).toLocalIterator()]
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            own = [_opened(bytes(x.value)) for x in sent]
+            own = [x.value for x in sent]
             counts = [np.zeros(len(ids), np.int64) for _, ids in own]
             for lang, words in _words(batches):
                 different = list(dict.fromkeys(words))

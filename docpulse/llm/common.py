@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,8 @@ def ascii_lower(text: Column) -> Column:
 
 def in_pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``column``, so that
-    what a task derives from a batch stays small; a longer text comes alone."""
+    what a task derives from a batch stays small; a longer text comes alone.  At the end,
+    free memory goes back to the system, as the worker process may wait for other tasks."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -45,6 +47,14 @@ def in_pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 <<
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return what this process has freed to the system, where its C library can do that."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:

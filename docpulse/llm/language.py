@@ -25,7 +25,7 @@ from docpulse.llm.common import in_pieces
 
 UNKNOWN = "und"
 #: Characters that are labelled at a time; what is derived from them takes about 60 times as much memory.
-STRETCH = 256 << 10
+STRETCH = 512 << 10
 #: Hash buckets for three-letter sequences, and as many again for whole words.
 BUCKETS = 1 << 15
 #: First and last code points of the scripts told apart; other letters count as one more script.
@@ -235,6 +235,8 @@ def language_of(model: LanguageModel, text: Column, penalty: float = 25.0, spans
     @arrow_udf(kind)
     def label(texts: pa.Array) -> pa.Array:
         out = []
+        order = np.argsort(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), kind="stable")
+        texts = texts.take(pa.array(order))  # texts of like length advance together
         for batch in in_pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", STRETCH):
             rows = [t or "" for t in batch.column("text").to_pylist()]
             if not model.languages:
@@ -258,6 +260,7 @@ def language_of(model: LanguageModel, text: Column, penalty: float = 25.0, spans
                                                  (words.begins[b] + words.lengths[b] - shift).tolist(), names[labels[a]]):
                     stretches[row].append({"begin": begin, "end": end, "lang": lang})
             out += [{"lang": x, "score": y, "spans": z} for x, y, z in zip(names[top], share.tolist(), stretches)]
+        out = [out[i] for i in np.argsort(order).tolist()]
         return pa.array(out, pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(
             pa.struct({"begin": pa.int32(), "end": pa.int32(), "lang": pa.string()}))}))
 
