@@ -136,14 +136,16 @@ def _candidates(texts: DataFrame, tables: list) -> DataFrame:
     """Every different phrase (``lang``, ``phrase``) whose hash and whose parts' hashes are in the tables."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        told = np.empty(0, np.uint64)
+        told: set[int] = set()
         for lang, words in _words(batches):
             rows = []
             for n, hashes in enumerate(_phrases(lang, words, [t.value for t in tables])[:-1], 1):
                 found, at = np.unique(hashes, return_index=True)
-                new = (found > 0) & ~np.isin(found, told, assume_unique=True)
-                told = np.union1d(told if len(told) < 2_000_000 else told[:0], found[new])
-                rows += [b" ".join(words[i:i + n]) for i in at[new].tolist()]
+                new = [i for h, i in zip(found.tolist(), at.tolist()) if h and h not in told]
+                told.update(hashes[new].tolist())
+                rows += [b" ".join(words[i:i + n]) for i in new]
+            if len(told) > 1_000_000:
+                told.clear()
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), pa.array(rows, pa.binary()).cast(pa.string())],
                                              ["lang", "phrase"])
 
