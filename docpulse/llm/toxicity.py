@@ -1,17 +1,17 @@
 """Toxicity scores by the labelled examples nearest to a text.
 
-Texts are compared by the cosine of their TF-IDF vectors.  Terms are words and
-word beginnings (so that inflected forms meet), of which those are kept whose
-share among toxic examples clearly differs from that among the others.  All
-other words together count as one more term, so a text that is full of telling
-words differs from one that has a single such word by chance.
+Texts are compared by the cosine of their TF-IDF vectors.  Terms are all words of
+the examples, and those word beginnings (so that inflected forms meet) whose share
+among toxic examples clearly differs from that among the others.
 
 The examples form an inverted index: per term, the examples that hold it, in
-blocks with the largest weight each.  A block's bound for a query is the sum of
-its terms' largest weights, so blocks are read from the highest bound down, and
-reading stops when no block left can beat the neighbours found: the result is
-exact.  The neighbours then vote, near ones more, and the votes are drawn
-towards the share of toxic examples, which keeps scores near true frequencies.
+blocks with the largest weight each.  Frequent terms, which most blocks hold, are
+kept as whole rows and scored at once.  A block's bound for a query is its best
+score so far plus its other terms' largest weights.  The blocks with the highest
+bounds are read first, and then only those that can still beat the neighbours
+found: the result is exact.  The neighbours then vote, near ones more, and the
+votes are drawn towards the share of toxic examples, which keeps scores near true
+frequencies.
 """
 
 from __future__ import annotations
@@ -20,9 +20,13 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +35,10 @@ from docpulse.llm.common import in_pieces, stored, texts_of
 _WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
 BLOCK = 64
+FIRST_BLOCKS = 8  # read at once before the bounds of the others are compared
+FREQUENT = 16  # a term held by more than one in so many examples is kept as a whole row
+SLICE = 1 << 14  # term counts are added up in arrays of this length
+MOST_KEPT = 5000  # results a task keeps for copies still to come
 
 
 def terms_of(text: str) -> Counter:
@@ -44,16 +52,51 @@ def terms_of(text: str) -> Counter:
     return found
 
 
+class Vocabulary(dict):
+    """Numbers of the known terms; as a dictionary, the numbers that each word met so far stands for."""
+
+    def __init__(self, terms: list[str], most_words: int = 300_000) -> None:
+        super().__init__()
+        self.number = {t: i for i, t in enumerate(terms)}
+        self.most_words = most_words
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= self.most_words:
+            self.clear()
+        terms = [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
+        self[word] = found = tuple(self.number[t] for t in terms if t in self.number)
+        return found
+
+    def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of a text, ascending, and how often each occurs."""
+        own = list(chain.from_iterable(map(self.__getitem__, _WORD.findall(text.lower()))))
+        return np.unique(np.array(own, np.int64), return_counts=True)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places in the given stretches, one stretch after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 @dataclass(frozen=True)
 class ExampleIndex:
-    """Unit vectors of examples as postings by term, in blocks of ``BLOCK`` examples."""
+    """Unit vectors of examples as postings by term, in blocks of ``BLOCK`` examples.
 
-    ids: np.ndarray
+    Examples with equal vectors are one entry, which counts its copies and the toxic ones among them.
+    """
+
+    ids: np.ndarray  # the smallest id of each entry
+    copies: np.ndarray
     toxic: np.ndarray
-    pointers: np.ndarray  # [term, block]: where its postings begin; the next entry is where they end
+    row: np.ndarray  # [term]: its place in ``rows``, or -1
+    rows: np.ndarray  # [frequent term, entry]: weights
+    cells: np.ndarray  # where each other term's cells begin; a cell is a term's postings in one block
+    block: np.ndarray  # [cell]
+    largest: np.ndarray  # [cell]
+    pointers: np.ndarray  # [cell]: where its postings begin; the next entry is where they end
     members: np.ndarray
     weights: np.ndarray
-    largest: np.ndarray  # [term, block]
     rate: float  # share of toxic examples
     bare_rate: float  # the same among examples without any term
 
@@ -61,38 +104,63 @@ class ExampleIndex:
     def of(cls, ids: list[int], toxic: list[int], vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> ExampleIndex:
         bare = [y for y, (t, _) in zip(toxic, vectors) if not len(t)]
         rate = (sum(toxic) + 0.5) / (len(toxic) + 1)
-        # examples with the same leading term lie together, so that few blocks have a high bound for a query
-        order = sorted((i for i, (t, _) in enumerate(vectors) if len(t)),
-                       key=lambda i: (int(vectors[i][0][vectors[i][1][:-1].argmax()]), ids[i]))
-        blocks = len(order) // BLOCK + 1
-        rows = [(t, n // BLOCK, n, w) for n, i in enumerate(order) for t, w in zip(*vectors[i])]
-        term, block, member, weight = (np.array([r[k] for r in rows], d) for k, d in enumerate((int, int, int, float)))
-        by = np.lexsort((member, block, term))
-        cell = term * blocks + block
-        pointers = np.searchsorted(cell[by], np.arange(n_terms * blocks + 1))
-        largest = np.zeros(n_terms * blocks)
-        np.maximum.at(largest, cell, weight)
-        return cls(np.array([ids[i] for i in order], np.int64), np.array([toxic[i] for i in order], float), pointers,
-                   member[by], weight[by], largest.reshape(n_terms, blocks), rate,
-                   (sum(bare) + 2 * rate) / (len(bare) + 2))
+        entries: dict[tuple[bytes, bytes], list[int]] = {}
+        for i in sorted(range(len(ids)), key=ids.__getitem__):
+            if len(vectors[i][0]):
+                entries.setdefault((vectors[i][0].tobytes(), vectors[i][1].tobytes()), []).append(i)
+        # entries with the same leading term lie together, so that few blocks have a high bound for a query
+        groups = sorted(entries.values(), key=lambda g: (int(vectors[g[0]][0][vectors[g[0]][1].argmax()]), ids[g[0]]))
+        sizes = np.array([len(vectors[g[0]][0]) for g in groups], np.int64)
+        member = np.repeat(np.arange(len(groups), dtype=np.int32), sizes)
+        term = np.concatenate([np.empty(0, np.int64), *(vectors[g[0]][0] for g in groups)])
+        weight = np.concatenate([np.empty(0), *(vectors[g[0]][1] for g in groups)])
+        blocks = len(groups) // BLOCK + 1
+        frequent = np.flatnonzero(np.bincount(term, minlength=n_terms) * FREQUENT > len(groups))
+        row = np.full(n_terms, -1)
+        row[frequent] = np.arange(len(frequent))
+        rows = np.zeros((len(frequent), blocks * BLOCK))
+        whole = row[term] >= 0
+        rows[row[term[whole]], member[whole]] = weight[whole]
+        term, member, weight = term[~whole], member[~whole], weight[~whole]
+        by = np.argsort(term, kind="stable")  # members stay ascending within a term
+        term, member, weight = term[by], member[by], weight[by]
+        begins = np.flatnonzero(np.diff(term * blocks + member // BLOCK, prepend=-1))
+        return cls(np.array([ids[g[0]] for g in groups], np.int64), np.array([len(g) for g in groups], np.int64),
+                   np.array([sum(toxic[i] for i in g) for g in groups], np.int64), row, rows,
+                   np.searchsorted(term[begins], np.arange(n_terms + 1)), member[begins] // BLOCK,
+                   np.maximum.reduceat(weight, begins) if len(begins) else weight, np.append(begins, len(term)),
+                   member, weight, rate, (sum(bare) + 2 * rate) / (len(bare) + 2))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` examples nearest to a unit vector, ties to smaller ids; those
+        """Places and cosines of the ``k`` entries nearest to a unit vector, ties to smaller ids; those
         that share no term are not listed."""
-        bounds = weights @ self.largest[terms]
-        blocks = self.largest.shape[1]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(places) == k and bounds[block] < cosines[-1] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                a, b = self.pointers[term * blocks + block], self.pointers[term * blocks + block + 1]
-                scores[self.members[a:b] - block * BLOCK] += weight * self.weights[a:b]
-            hit = np.flatnonzero(scores)
-            places, cosines = np.append(places, hit + block * BLOCK), np.append(cosines, scores[hit])
+        row = self.row[terms]
+        scores = weights[row >= 0] @ self.rows[row[row >= 0]]
+        terms, weights = terms[row < 0], weights[row < 0]
+        lengths = self.cells[terms + 1] - self.cells[terms]
+        cells, factors = _ranges(self.cells[terms], lengths), np.repeat(weights, lengths)
+        blocks = self.block[cells]
+        by_block = scores.reshape(-1, BLOCK)
+        bounds = by_block.max(axis=1) + np.bincount(blocks, factors * self.largest[cells], len(by_block))
+        order = np.argsort(-bounds, kind="stable")
+        places, cosines, least = np.empty(0, np.int64), np.empty(0), 0.0
+        for chosen in order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]:
+            chosen = chosen[(bounds[chosen] > 0) & (bounds[chosen] >= least - 1e-9)]
+            wanted = np.zeros(len(bounds), bool)
+            wanted[chosen] = True
+            own = np.flatnonzero(wanted[blocks])
+            starts = self.pointers[cells[own]]
+            sizes = self.pointers[cells[own] + 1] - starts
+            at = _ranges(starts, sizes)
+            scores += np.bincount(self.members[at], np.repeat(factors[own], sizes) * self.weights[at], len(scores))
+            near = by_block[chosen].ravel()
+            lowest = np.partition(near, -k)[-k] - 1e-9 if len(near) > k else 0.0  # ties stay until the ids decide
+            hit = np.flatnonzero((near > 0) & (near >= lowest))
+            places = np.append(places, chosen[hit // BLOCK] * BLOCK + hit % BLOCK)
+            cosines = np.append(cosines, near[hit])
             best = np.lexsort((self.ids[places], -np.round(cosines, 9)))[:k]
             places, cosines = places[best], cosines[best]
+            least = cosines[-1] if len(places) == k else 0.0
         return places, cosines
 
     def vote(self, places: np.ndarray, cosines: np.ndarray, prior: float = 0.5) -> float:
@@ -100,12 +168,18 @@ class ExampleIndex:
         if not len(places):
             return self.bare_rate
         weight = 1 / (0.1 + 1 - np.minimum(cosines, 1.0))
-        return float((weight @ self.toxic[places] + prior * self.rate) / (weight.sum() + prior))
+        return float((weight @ (self.toxic[places] / self.copies[places]) + prior * self.rate) / (weight.sum() + prior))
+
+
+def unit_vector(terms: np.ndarray, times: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The TF-IDF vector of a text, of length one."""
+    weights = (1 + np.log(times)) * importance[terms]
+    return terms, weights / max(np.sqrt(weights @ weights), 1e-12)
 
 
-def learn_terms(examples: DataFrame, most: int = 2000, least_chi2: float = 20.0) -> list[str]:
-    """Terms of ``examples`` (``text``, ``toxic``) that tell toxic texts from others: at most ``most``,
-    with the highest chi-squared, from ``least_chi2`` on, and at least twice the share on one side."""
+def learn_terms(examples: DataFrame, least_chi2: float = 20.0) -> list[str]:
+    """The terms of ``examples`` (``text``, ``toxic``), sorted: all words, and the beginnings that tell toxic
+    texts from others, with a chi-squared from ``least_chi2`` on and at least twice the share on one side."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text"):
@@ -117,91 +191,109 @@ def learn_terms(examples: DataFrame, most: int = 2000, least_chi2: float = 20.0)
                                               "toxic": [sides[1][t] for t in found]})
 
     sizes = {r[0]: r[1] for r in examples.groupBy("toxic").count().collect()}
-    n, y = sizes.get(0, 0), sizes.get(1, 0)
-    if not n or not y:
-        return []
+    n, y = (max(sizes.get(k, 0), 0.5) for k in (0, 1))
     a, b = F.col("toxic"), F.col("clean")
     chi2 = (n + y) * (a * n - b * y) ** 2 / (F.lit(float(n)) * y * (a + b) * (n + y - a - b + 1))
     high, low = (a + 0.5) / y, (b + 0.5) / n
-    return [r[0] for r in examples.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long").groupBy(
-        "term").agg(F.sum("clean").cast("double").alias("clean"), F.sum("toxic").cast("double").alias("toxic")).where(
-        (chi2 >= least_chi2) & ((high >= 2 * low) | (low >= 2 * high))).orderBy(chi2.desc(), "term").limit(most).collect()]
+    telling = (chi2 >= least_chi2) & ((high >= 2 * low) | (low >= 2 * high))
+    terms = examples.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(
+        F.sum("clean").cast("double").alias("clean"), F.sum("toxic").cast("double").alias("toxic"))
+    return sorted(terms.where(~F.col("term").endswith("-") | telling).select("term").toArrow().column(0).to_pylist())
+
+
+def _count_terms(rows: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """``id`` and ``vector`` (known terms, then how often each occurs, as 32-bit integers) of every text.
+
+    Each task adds rows with the number of its texts that hold each term: ``part``
+    is the place of a stretch of ``SLICE`` terms, and ``holding`` has their counts.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Vocabulary(vocabulary.value)
+        holding = np.zeros(-(-len(known.number) // SLICE) * SLICE)
+        for batch in in_pieces(batches, "text"):
+            vectors = []
+            for text in texts_of(batch):
+                terms, times = known.counts(text)
+                holding[terms] += 1
+                vectors.append(np.concatenate([terms, times]).astype("<i4").tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(vectors, pa.binary()), pa.nulls(len(vectors), pa.int32()),
+                                              pa.nulls(len(vectors), pa.list_(pa.float64()))], names)
+        for part, counts in enumerate(holding.reshape(-1, SLICE)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([part], pa.int32()),
+                                                  pa.array([counts], pa.list_(pa.float64()))], names)
+
+    names = ["id", "vector", "part", "holding"]
+    return rows.mapInArrow(count, "id long, vector binary, part int, holding array<double>")
+
+
+def _terms_and_times(vector: bytes) -> tuple[np.ndarray, np.ndarray]:
+    terms, times = np.frombuffer(vector, "<i4").astype(np.int64).reshape(2, -1)
+    return terms, times
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, most_examples: int = 10_000,
                    id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``evidence`` (the nearest examples' ids, labels and cosines) of every document.
+    """``doc_id``, ``score`` (0 to 1) and ``evidence`` of every document.
 
     ``labels`` has ids of ``docs`` and 0 or 1.  Of those, ``most_examples`` serve
     as examples, chosen by a hash of their ids; terms are weighed by their
-    frequency in all documents.  A document is never its own neighbour.  Null and
-    empty texts, and texts without any telling term, get the share of toxic ones
+    frequency in all documents.  ``evidence`` lists the nearest examples: the
+    smallest ``doc_id`` with that text's terms, how many ``copies`` there are, how
+    many of them are ``toxic``, and the ``cosine``.
+
+    A score depends on the text alone, so equal texts get equal scores.  Null and
+    empty texts, and texts without any known term, get the share of toxic ones
     among such examples.  Rows that repeat an id are scored one by one; null
     labels teach nothing, and without labels every score is 0.5.
     """
+    context = docs.sparkSession.sparkContext
     known = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).groupBy(
         F.col(id_column).cast("long").alias("id")).agg(F.max(F.col(label_column).cast("int")).alias("toxic"))
     chosen = stored(known.orderBy(F.xxhash64("id"), "id").limit(most_examples), "toxicity-labels")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    examples = stored(rows.join(F.broadcast(chosen), "id"), "toxicity-examples")  # most_examples rows at most
-    terms = learn_terms(examples)
-    number = {t: i for i, t in enumerate(terms)}
+    terms = learn_terms(stored(rows.join(F.broadcast(chosen), "id"), "toxicity-examples"))  # most_examples rows at most
+    counted = stored(_count_terms(rows, context.broadcast(terms)), "toxicity-terms")
+    vectors = counted.where("part is null").select("id", "vector")
+    holding = np.zeros(-(-len(terms) // SLICE) * SLICE)
+    sums = counted.where("part is not null").groupBy("part").agg(Summarizer.sum(array_to_vector("holding")).alias("sum"))
+    for part, counts in sums.select("part", vector_to_array("sum")).collect():
+        holding[part * SLICE:(part + 1) * SLICE] = counts
+    idf = np.log((vectors.count() + 1) / (holding[:len(terms)] + 1)) + 1
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        short = {t[:-1] for t in terms if t.endswith("-")}
-        for batch in in_pieces(batches, "text"):
-            found, times = [], []
-            for text in texts_of(batch):
-                own: dict[int, int] = {}
-                words = Counter(_WORD.findall(text.lower()))
-                for word, n in words.items():
-                    if word in number:
-                        own[number[word]] = own.get(number[word], 0) + n
-                    for size in BEGINNINGS:
-                        if len(word) > size and word[:size] in short:
-                            at = number[word[:size] + "-"]
-                            own[at] = own.get(at, 0) + n
-                if own:
-                    own[len(terms)] = words.total()
-                found.append(sorted(own))
-                times.append([own[t] for t in found[-1]])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int32())),
-                                              pa.array(times, pa.list_(pa.int32()))], ["id", "terms", "times"])
-
-    counted = stored(rows.mapInArrow(counts, "id long, terms array<int>, times array<int>"), "toxicity-terms")
-    total = counted.count()
-    holding = np.zeros(len(terms) + 1)
-    for term, n in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        holding[term] = n
-    idf = np.log((total + 1) / (holding + 1)) + 1
-    idf[-1] = 1.0  # the other words, which nearly every text has
-
-    def unit(own: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = (1 + np.log(times)) * idf[own]
-        return own, weights / max(np.sqrt(weights @ weights), 1e-12)
-
-    sample = counted.join(F.broadcast(chosen), "id").dropDuplicates(["id"]).orderBy("id").collect()
-    index = docs.sparkSession.sparkContext.broadcast(ExampleIndex.of(
-        [r["id"] for r in sample], [r["toxic"] for r in sample],
-        [unit(np.array(r["terms"], int), np.array(r["times"], float)) for r in sample], len(terms) + 1) if sample else None)
+    sample = vectors.join(F.broadcast(chosen), "id").toArrow().sort_by([("id", "ascending"), ("vector", "ascending")])
+    ids = sample.column("id").to_numpy()
+    first = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)) if len(ids) else ids  # one text for each id
+    sample = sample.take(pa.array(first, pa.int64()))
+    index = context.broadcast(ExampleIndex.of(
+        sample.column("id").to_pylist(), sample.column("toxic").to_pylist(),
+        [unit_vector(*_terms_and_times(v), idf) for v in sample.column("vector").to_pylist()], len(terms)) if len(first) else None)
+    importance = context.broadcast(idf)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = index.value
-        for batch in batches:
-            scores, evidence = [], []
-            for key, own, times in zip(*(c.to_pylist() for c in batch.columns)):
-                if known is None or not own:
-                    scores.append(known.bare_rate if known else 0.5)
-                    evidence.append([])
-                    continue
-                places, cosines = known.nearest(*unit(np.array(own), np.array(times, float)), neighbours + 1)
-                other = (known.ids[places] != key).nonzero()[0][:neighbours]
-                places, cosines = places[other], cosines[other]
-                scores.append(known.vote(places, cosines))
-                evidence.append([{"doc_id": i, "toxic": int(y), "cosine": c} for i, y, c in zip(
-                    known.ids[places].tolist(), known.toxic[places].tolist(), cosines.tolist())])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64()), pa.array(evidence, kind)],
-                                             ["doc_id", "score", "evidence"])
-
-    kind = pa.list_(pa.struct({"doc_id": pa.int64(), "toxic": pa.int32(), "cosine": pa.float64()}))
-    return counted.mapInArrow(score, "doc_id long, score double, evidence array<struct<doc_id:long,toxic:int,cosine:double>>")
+        examples, weights = index.value, importance.value
+        kept: dict[bytes, tuple[float, list[dict]]] = {}  # copies of a text are searched for once
+
+        def judged(vector: bytes) -> tuple[float, list[dict]]:
+            if examples is None or not vector:
+                return examples.bare_rate if examples else 0.5, []
+            places, cosines = examples.nearest(*unit_vector(*_terms_and_times(vector), weights), neighbours)
+            columns = (x[places].tolist() for x in (examples.ids, examples.copies, examples.toxic))
+            return examples.vote(places, cosines), [dict(zip(fields, x)) for x in zip(*columns, cosines.tolist())]
+
+        for batch in in_pieces(batches, "vector"):
+            found = []
+            for vector in batch.column("vector").to_pylist():
+                if vector not in kept:
+                    if len(kept) >= MOST_KEPT:
+                        kept.clear()
+                    kept[vector] = judged(vector)
+                found.append(kept[vector])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([x for x, _ in found], pa.float64()),
+                                              pa.array([x for _, x in found], kind)], ["doc_id", "score", "evidence"])
+
+    fields = ["doc_id", "copies", "toxic", "cosine"]
+    kind = pa.list_(pa.struct(dict(zip(fields, [pa.int64()] * 3 + [pa.float64()]))))
+    return vectors.mapInArrow(
+        score, "doc_id long, score double, evidence array<struct<doc_id:long,copies:long,toxic:long,cosine:double>>")

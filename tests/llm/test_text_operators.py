@@ -283,10 +283,33 @@ def test_toxicity_of_held_out_texts(spark):
     docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
     scores = toxicity.score_toxicity(docs, labels.where("doc_id % 4 != 0"))
     judged = scores.join(labels.where("doc_id % 4 = 0"), "doc_id").select("toxic", (F.col("score") >= 0.3).alias("hit")).toPandas()
-    assert judged[judged.toxic == 1].hit.mean() > 0.75
+    assert judged[judged.toxic == 1].hit.mean() > 0.85
     assert judged[judged.toxic == 0].hit.mean() < 0.02
 
 
+def test_toxicity_scores_follow_from_all_words(spark):
+    """Scores equal a plain cosine search over every word; copies agree; every known word gives evidence."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcde", k=3)) for _ in range(60)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 12))) for _ in range(150)]
+    texts += texts[:40] + [None, "", "7 !", "unheard of", texts[0].upper()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    toxic = {i: int("a" in (texts[i] or "x")[:2]) for i in range(0, len(texts), 2)}
+    found = {r.doc_id: r for r in toxicity.score_toxicity(
+        docs, spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int"), neighbours=5).collect()}
+    known = sorted({w for i in toxic for w in (texts[i] or "").lower().split() if w.isalpha()})
+    counts = np.array([[(t or "").lower().split().count(w) for w in known] for t in texts], float)
+    weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * (np.log((len(texts) + 1) / ((counts > 0).sum(0) + 1)) + 1)
+    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
+    distinct = {weights[i].round(12).tobytes(): i for i in sorted(toxic, reverse=True) if weights[i].any()}
+    for i, row in found.items():
+        want = sorted((c for c in weights[list(distinct.values())] @ weights[i] if c > 1e-12), reverse=True)[:5]
+        np.testing.assert_allclose([e.cosine for e in row.evidence], want, atol=1e-9)
+        assert bool(row.evidence) == bool(weights[i].any())
+    assert len(found) == len(texts) and all(0 <= r.score <= 1 for r in found.values())
+    assert all(found[i].score == found[i + 150].score for i in range(40)) and found[0].score == found[194].score
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(2)
     vectors = []
