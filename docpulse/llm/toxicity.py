@@ -30,7 +30,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docpulse.llm.common import in_pieces, stored, texts_of
+from docpulse.llm.common import in_pieces, release_memory, stored, texts_of
 
 _WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
@@ -38,6 +38,7 @@ BLOCK = 64
 FIRST_BLOCKS = 8  # read at once before the bounds of the others are compared
 FREQUENT = 16  # a term held by more than one in so many examples is kept as a whole row
 SLICE = 1 << 14  # term counts are added up in arrays of this length
+TOGETHER = 64  # texts whose frequent terms are scored in one step
 MOST_KEPT = 5000  # results a task keeps for copies still to come
 
 
@@ -131,11 +132,20 @@ class ExampleIndex:
                    np.maximum.reduceat(weight, begins) if len(begins) else weight, np.append(begins, len(term)),
                    member, weight, rate, (sum(bare) + 2 * rate) / (len(bare) + 2))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def frequent_scores(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the frequent terms add to the cosine of each vector with each entry."""
+        queries = np.zeros((len(vectors), len(self.rows) + 1))  # the last column takes all other terms
+        for query, (terms, weights) in zip(queries, vectors):
+            query[self.row[terms]] = weights
+        return queries[:, :-1] @ self.rows
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int,
+                scores: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` entries nearest to a unit vector, ties to smaller ids; those
-        that share no term are not listed."""
+        that share no term are not listed.  ``scores``, the vector's frequent scores, is changed."""
+        if scores is None:
+            scores = self.frequent_scores([(terms, weights)])[0]
         row = self.row[terms]
-        scores = weights[row >= 0] @ self.rows[row[row >= 0]]
         terms, weights = terms[row < 0], weights[row < 0]
         lengths = self.cells[terms + 1] - self.cells[terms]
         cells, factors = _ranges(self.cells[terms], lengths), np.repeat(weights, lengths)
@@ -275,23 +285,26 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, mos
         examples, weights = index.value, importance.value
         kept: dict[bytes, tuple[float, list[dict]]] = {}  # copies of a text are searched for once
 
-        def judged(vector: bytes) -> tuple[float, list[dict]]:
-            if examples is None or not vector:
-                return examples.bare_rate if examples else 0.5, []
-            places, cosines = examples.nearest(*unit_vector(*_terms_and_times(vector), weights), neighbours)
-            columns = (x[places].tolist() for x in (examples.ids, examples.copies, examples.toxic))
-            return examples.vote(places, cosines), [dict(zip(fields, x)) for x in zip(*columns, cosines.tolist())]
-
-        for batch in in_pieces(batches, "vector"):
-            found = []
-            for vector in batch.column("vector").to_pylist():
-                if vector not in kept:
-                    if len(kept) >= MOST_KEPT:
-                        kept.clear()
-                    kept[vector] = judged(vector)
-                found.append(kept[vector])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([x for x, _ in found], pa.float64()),
-                                              pa.array([x for _, x in found], kind)], ["doc_id", "score", "evidence"])
+        def search(vectors: list[bytes]) -> None:
+            if examples is None:
+                kept.update((v, (0.5, [])) for v in vectors)
+                return
+            units = [unit_vector(*_terms_and_times(v), weights) for v in vectors]
+            for vector, unit, scores in zip(vectors, units, examples.frequent_scores(units)):
+                places, cosines = examples.nearest(*unit, neighbours, scores)
+                columns = (x[places].tolist() for x in (examples.ids, examples.copies, examples.toxic))
+                kept[vector] = examples.vote(places, cosines), [dict(zip(fields, x)) for x in zip(*columns, cosines.tolist())]
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, TOGETHER):
+                rows = batch.slice(start, TOGETHER)
+                vectors = rows.column("vector").to_pylist()
+                if len(kept) >= MOST_KEPT:
+                    kept.clear()
+                search(list(dict.fromkeys(v for v in vectors if v not in kept)))
+                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array([kept[v][0] for v in vectors], pa.float64()),
+                                                  pa.array([kept[v][1] for v in vectors], kind)], ["doc_id", "score", "evidence"])
+        release_memory()
 
     fields = ["doc_id", "copies", "toxic", "cosine"]
     kind = pa.list_(pa.struct(dict(zip(fields, [pa.int64()] * 3 + [pa.float64()]))))
