@@ -17,9 +17,11 @@ frequencies.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -34,8 +36,8 @@ from docpulse.llm.common import in_pieces, release_memory, stored, texts_of
 
 _WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
-BLOCK = 64
-FIRST_BLOCKS = 8  # read at once before the bounds of the others are compared
+BLOCK = 256
+FIRST_BLOCKS = 2  # read at once before the bounds of the others are compared
 FREQUENT = 16  # a term held by more than one in so many examples is kept as a whole row
 SLICE = 1 << 14  # term counts are added up in arrays of this length
 TOGETHER = 64  # texts whose frequent terms are scored in one step
@@ -181,10 +183,31 @@ class ExampleIndex:
         return float((weight @ (self.toxic[places] / self.copies[places]) + prior * self.rate) / (weight.sum() + prior))
 
 
-def unit_vector(terms: np.ndarray, times: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The TF-IDF vector of a text, of length one."""
-    weights = (1 + np.log(times)) * importance[terms]
-    return terms, weights / max(np.sqrt(weights @ weights), 1e-12)
+@dataclass
+class Examples:
+    """What the workers get: the examples' term counts, compressed, from which each process builds the index once."""
+
+    ids: list[int]
+    toxic: list[int]
+    vectors: bytes
+    lengths: list[int]  # of each vector, in bytes
+    importance: np.ndarray  # of each term
+
+    @classmethod
+    def of(cls, ids: list[int], toxic: list[int], vectors: list[bytes], importance: np.ndarray) -> Examples:
+        return cls(ids, toxic, zlib.compress(b"".join(vectors)), [len(v) for v in vectors], importance)
+
+    @cached_property
+    def index(self) -> ExampleIndex:
+        joined, ends = memoryview(zlib.decompress(self.vectors)), np.cumsum(self.lengths)
+        return ExampleIndex.of(self.ids, self.toxic, [self.unit(joined[end - n:end]) for n, end in zip(self.lengths, ends)],
+                               len(self.importance))
+
+    def unit(self, vector: bytes | memoryview) -> tuple[np.ndarray, np.ndarray]:
+        """The TF-IDF vector of a text, of length one, from its terms and how often each occurs."""
+        terms, times = np.frombuffer(vector, "<i4").astype(np.int64).reshape(2, -1)
+        weights = (1 + np.log(times)) * self.importance[terms]
+        return terms, weights / max(np.sqrt(weights @ weights), 1e-12)
 
 
 def learn_terms(examples: DataFrame, least_chi2: float = 20.0) -> list[str]:
@@ -238,11 +261,6 @@ def _count_terms(rows: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return rows.mapInArrow(count, "id long, vector binary, part int, holding array<double>")
 
 
-def _terms_and_times(vector: bytes) -> tuple[np.ndarray, np.ndarray]:
-    terms, times = np.frombuffer(vector, "<i4").astype(np.int64).reshape(2, -1)
-    return terms, times
-
-
 def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, most_examples: int = 10_000,
                    id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` of every document.
@@ -276,24 +294,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, mos
     ids = sample.column("id").to_numpy()
     first = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)) if len(ids) else ids  # one text for each id
     sample = sample.take(pa.array(first, pa.int64()))
-    index = context.broadcast(ExampleIndex.of(
-        sample.column("id").to_pylist(), sample.column("toxic").to_pylist(),
-        [unit_vector(*_terms_and_times(v), idf) for v in sample.column("vector").to_pylist()], len(terms)) if len(first) else None)
-    importance = context.broadcast(idf)
+    taught = context.broadcast(Examples.of(*(sample.column(c).to_pylist() for c in ("id", "toxic", "vector")), idf))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, weights = index.value, importance.value
+        examples = taught.value
         kept: dict[bytes, tuple[float, list[dict]]] = {}  # copies of a text are searched for once
 
         def search(vectors: list[bytes]) -> None:
-            if examples is None:
+            if not examples.ids:
                 kept.update((v, (0.5, [])) for v in vectors)
                 return
-            units = [unit_vector(*_terms_and_times(v), weights) for v in vectors]
-            for vector, unit, scores in zip(vectors, units, examples.frequent_scores(units)):
-                places, cosines = examples.nearest(*unit, neighbours, scores)
-                columns = (x[places].tolist() for x in (examples.ids, examples.copies, examples.toxic))
-                kept[vector] = examples.vote(places, cosines), [dict(zip(fields, x)) for x in zip(*columns, cosines.tolist())]
+            index, units = examples.index, [examples.unit(v) for v in vectors]
+            for vector, unit, scores in zip(vectors, units, index.frequent_scores(units)):
+                places, cosines = index.nearest(*unit, neighbours, scores)
+                columns = (x[places].tolist() for x in (index.ids, index.copies, index.toxic))
+                kept[vector] = index.vote(places, cosines), [dict(zip(fields, x)) for x in zip(*columns, cosines.tolist())]
 
         for batch in batches:
             for start in range(0, batch.num_rows, TOGETHER):
