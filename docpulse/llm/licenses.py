@@ -79,21 +79,40 @@ NOTICES = {
 HOLDER = r"^[^\p{L}©(]*(copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)|©|all rights reserved).*$"
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of ``text`` without what copies of a licence may change: copyright lines, case,
-    punctuation, spacing and spelling.  Lines without a word are left out."""
+#: A paragraph's copyright statement, in lower case: it ends where the licence's own words begin.
+STATEMENT = (r"^[^\p{L}©(]*((copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)\s*(copyright|<|\[|\d{4})|©).*?"
+             r"(?=\b(permission|redistribution|everyone is|licensed under|this (software|program|library|work|license|file))\b|$)"
+             r"|all rights reserved[^\p{L}]*$)")
+
+
+def _plain(text: Column) -> Column:
+    """The words of a text in lower case, with single spaces between them."""
+    return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+
+
+def _respelled(words: Column) -> Column:
     spelling = F.create_map(*(F.lit(x) for pair in SAME_SPELLING.items() for x in pair))
-    variants = rf"\b({'|'.join(SAME_SPELLING)})\b"
+    each = F.transform(F.split(words, " "), lambda w: F.coalesce(F.element_at(spelling, w), w))
+    return F.when(words.rlike(rf"\b({'|'.join(SAME_SPELLING)})\b"), F.array_join(each, " ")).otherwise(words)
 
-    def line(raw: Column) -> Column:
-        return F.btrim(F.regexp_replace(F.regexp_replace(raw, HOLDER, ""), r"[^\p{L}\p{N}]+", " "))
 
-    def respelled(words: Column) -> Column:
-        each = F.transform(F.split(words, " "), lambda w: F.coalesce(F.element_at(spelling, w), w))
-        return F.when(words.rlike(variants), F.array_join(each, " ")).otherwise(words)
+def canonical_text(text: Column) -> Column:
+    """The words of a whole text without what copies of a licence may change.
 
-    lines = F.transform(F.split(F.lower(text), "\n", -1), line)
-    return F.transform(F.filter(lines, lambda x: x != ""), respelled)
+    Copyright statements are removed where a paragraph begins with one, so the
+    result does not depend on where lines break within paragraphs, and a clause
+    that begins with "(c)" stays.
+    """
+    paragraphs = F.split(F.lower(text), r"\n[^\p{L}\p{N}\n]*\n", -1)
+    kept = F.transform(paragraphs, lambda p: F.regexp_replace(F.regexp_replace(p, r"\s+", " "), STATEMENT, ""))
+    return _respelled(_plain(F.array_join(kept, " ")))
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines of ``text`` without what copies of a licence may change: copyright lines, case,
+    punctuation, spacing and spelling.  Lines without a word are left out."""
+    lines = F.transform(F.split(F.lower(text), "\n", -1), lambda raw: _plain(F.regexp_replace(raw, HOLDER, "")))
+    return F.transform(F.filter(lines, lambda x: x != ""), _respelled)
 
 
 def _digest(words: Column) -> Column:
@@ -136,14 +155,16 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     equal texts the first id counts.  Texts without a word, null ones among them,
     match nothing.  Rows that repeat an id, or have none, are scanned one by one.
     """
-    texts = known.select("license_id", F.array_join(canonical_lines(F.col("text")), " ").alias("words"))
+    by_lines, whole = F.array_join(canonical_lines(F.col("text")), " "), canonical_text(F.col("text"))
+    texts = known.select("license_id", F.explode(F.array_distinct(F.array(by_lines, whole))).alias("words"))
     digests = texts.where("words != ''").groupBy(_digest(F.col("words")).alias("digest")).agg(
         F.min("license_id").alias("license_id"))
     openings = [r[0] for r in texts.where("words != ''").select(_opening(F.col("words"))).distinct().collect()]
     lines = docs.select(F.col(id_column).alias("doc_id"),
+                        canonical_text(F.coalesce(F.col(text_column), F.lit(""))).alias("words"),
                         canonical_lines(F.coalesce(F.col(text_column), F.lit(""))).alias("lines"))
     scanned = stored(lines.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", _digest(F.array_join("lines", " ")).alias("digest"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", _digest(F.col("words")).alias("digest"),
         F.array_distinct(F.transform(_passages(F.col("lines"), openings), _digest)).alias("line_digests")), "license-digests")
     notices = scanned.select("row", F.explode("line_digests").alias("digest")).join(digests, "digest").groupBy("row").agg(
         F.array_sort(F.collect_set("license_id")).alias("notices"))

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import textwrap
 import zlib
 
 import numpy as np
@@ -278,6 +279,22 @@ def test_a_long_text_is_labelled_as_in_one_go():
     assert found.begins.tolist() == list(range(0, 6 * 150_000, 6))
 
 
+def test_whole_licenses_are_known_whatever_their_line_breaks(spark):
+    known = licenses.known_licenses(spark)
+    texts = {r.license_id: r.text for r in known.orderBy(F.length("text")).collect() if len(r.text) > 500}
+
+    def wrapped(text, width):
+        return "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in re.split(r"\n\s*\n", text))
+
+    rows = [(name, wrapped(text, width)) for name, text in texts.items() for width in (60, 100)]
+    clause = "(c) You must retain, in the Source form of any Derivative Works"
+    assert clause in texts["Apache-2.0"]
+    rows.append((None, texts["Apache-2.0"].replace(clause, "(c) You may drop, in the Source form of any Derivative Works")))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in licenses.scan_licenses(docs, known).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
 def test_toxicity_of_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
