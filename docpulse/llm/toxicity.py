@@ -61,13 +61,17 @@ class Vocabulary(dict):
     def __init__(self, terms: list[str], most_words: int = 300_000) -> None:
         super().__init__()
         self.number = {t: i for i, t in enumerate(terms)}
+        self.beginnings = {t[:-1]: i for i, t in enumerate(terms) if t.endswith("-")}
         self.most_words = most_words
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= self.most_words:
             self.clear()
-        terms = [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
-        self[word] = found = tuple(self.number[t] for t in terms if t in self.number)
+        found = (self.number[word],) if word in self.number else ()
+        for n in BEGINNINGS:
+            if len(word) > n and word[:n] in self.beginnings:
+                found += (self.beginnings[word[:n]],)
+        self[word] = found
         return found
 
     def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
