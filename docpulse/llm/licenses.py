@@ -80,9 +80,9 @@ HOLDER = r"^[^\p{L}©(]*(copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)|©|all rights r
 
 
 #: A paragraph's copyright statement, in lower case: it ends where the licence's own words begin.
-STATEMENT = (r"^[^\p{L}©(]*((copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)\s*(copyright|<|\[|\d{4})|©).*?"
-             r"(?=\b(permission|redistribution|everyone is|licensed under|this (software|program|library|work|license|file))\b|$)"
-             r"|all rights reserved[^\p{L}]*$)")
+STATEMENT = (r"(?s)\A[^\p{L}©(]*((copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)\s*(copyright|<|\[|\d{4})|©).*?"
+             r"(?=\b(permission|redistribution|everyone\s+is|licensed\s+under|this\s+(software|program|library|work|license|file))\b|\z)"
+             r"|all\s+rights\s+reserved[^\p{L}]*\z)")
 
 
 def _plain(text: Column) -> Column:
@@ -104,8 +104,9 @@ def canonical_text(text: Column) -> Column:
     that begins with "(c)" stays.
     """
     paragraphs = F.split(F.lower(text), r"\n[^\p{L}\p{N}\n]*\n", -1)
-    kept = F.transform(paragraphs, lambda p: F.regexp_replace(F.regexp_replace(p, r"\s+", " "), STATEMENT, ""))
-    return _respelled(_plain(F.array_join(kept, " ")))
+    kept = F.transform(paragraphs, lambda p: F.regexp_replace(p, STATEMENT, ""))
+    # as the variable of a function, the words are made once and not at each of their uses
+    return F.transform(F.array(_plain(F.array_join(kept, " "))), _respelled)[0]
 
 
 def canonical_lines(text: Column) -> Column:
