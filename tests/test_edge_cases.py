@@ -54,6 +54,12 @@ def files(spark):
     return spark.createDataFrame(rows, "file_path string, landed_ts timestamp_ntz, body binary")
 
 
+def test_texts_are_parsed_only_after_they_are_dealt_out(files):
+    plan = file_events(parse_files(files, []), [])._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("RepartitionByExpression")
+    assert "from_json" in after and "from_json" not in before
+
+
 def test_classification_matches_python_json(files):
     parsed = parse_files(files, []).select("source_file", "status", "events").collect()
     got = {r["source_file"]: (r["status"], r["events"]) for r in parsed}
