@@ -6,8 +6,9 @@ import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from docpulse.llm.collocations import Trie, collocations
+from docpulse.llm.collocations import Trie, _words, collocations
 
 A_TO_Z = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -63,3 +64,9 @@ def test_a_trie_counts_overlapping_phrases():
     assert trie.count("xx", words, np.arange(len(words))).tolist() == [2, 2, 3, 2, 1, 0]
     assert trie.count("xx", [b"a", b"b"], np.array([0, 1, 0, 1])).tolist() == [2, 1, 2, 0, 0, 0]
     assert not trie.count("other", words, np.arange(len(words))).any()
+
+
+def test_each_word_of_a_text_is_looked_up_once():
+    texts = pa.RecordBatch.from_pydict({"lang": ["xx", "xx", "yy"], "text": [" One two.\tone  TWO", "", "ü"]})
+    found = {lang: (words, places.tolist()) for lang, words, places in _words(iter([texts]))}
+    assert found == {"xx": ([b"one", b"two", b"\n"], [0, 1, 2, 0, 1, 2, 2]), "yy": (["ü".encode(), b"\n"], [0, 1])}
