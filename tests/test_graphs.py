@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from docpulse import jobs
+from docpulse.operators import graph
 from docpulse.plans import graphs
 from tests.conftest import data_dir
 
@@ -97,3 +98,10 @@ def test_pagerank(events):
     assert set(got) == set(nodes)
     for node, i in idx.items():
         assert abs(got[node] - r[i]) < 1e-9
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    chain = spark.range(30).selectExpr("printf('%03d', id) AS src", "printf('%03d', id + 1) AS dst")
+    for found in (graph.connected_components(chain), graph.pagerank(chain, tol=0.01)):
+        assert found.count() == 31
+        assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 80
