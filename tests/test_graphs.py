@@ -105,3 +105,11 @@ def test_size_estimates_do_not_grow_with_the_rounds(spark):
     for found in (graph.connected_components(chain), graph.pagerank(chain, tol=0.01)):
         assert found.count() == 31
         assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 80
+
+
+def test_share_components_of_a_long_chain(spark):
+    events = spark.range(40).selectExpr("'document_shared' AS event_type", "printf('%03d', id) AS user_id",
+                                        "printf('%03d', id + 1) AS shared_with_user_id")
+    found = graphs.share_graph_components(events)
+    assert {tuple(r)[1:] for r in found.collect()} == {("000", 41)}
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 200
