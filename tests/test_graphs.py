@@ -113,3 +113,20 @@ def test_share_components_of_a_long_chain(spark):
     found = graphs.share_graph_components(events)
     assert {tuple(r)[1:] for r in found.collect()} == {("000", 41)}
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 200
+
+
+def test_a_hub_takes_few_rounds(spark, monkeypatch):
+    tables, stored = [], graph._stored
+    monkeypatch.setattr(graph, "_stored", lambda df: tables.append(stored(df)) or tables[-1])
+    hub = spark.range(1, 2000).selectExpr("0L AS src", "id AS dst")
+    assert {r["component"] for r in graph.connected_components(hub).collect()} == {0}
+    assert len(tables) <= 8
+
+
+@pytest.mark.parametrize("few", [0, 40, 100_000])
+def test_components_with_labels_sent_or_met(spark, monkeypatch, few):
+    monkeypatch.setattr(graph, "FEW_NODES", few)
+    pairs = [(i, i + 1) for i in range(60) if i % 20] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
+    found = graph.connected_components(spark.createDataFrame(pairs, "src bigint, dst bigint"))
+    want = {x: c for x, (c, _) in components([p for p in pairs if p[0] != p[1]]).items()}
+    assert {r["node"]: r["component"] for r in found.collect()} == want
